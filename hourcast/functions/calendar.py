@@ -51,3 +51,22 @@ def year_of(ts: Column | str) -> Column:
 def pickup_date(ts: Column | str) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(ts)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """The ``timestamp`` whose UTC fields equal the wall-clock ``timestamp_ntz``.
+
+    Streaming watermarks need a zoned timestamp. This mapping shifts no
+    hour and skips no daylight-saving gap, whatever the session zone.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(_EPOCH), ts))
+
+
+def wall_clock_ntz(instant: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz(_EPOCH))

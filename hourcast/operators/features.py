@@ -47,10 +47,13 @@ def with_trailing_mean(df: DataFrame, rows: int = 3, name: str = "rolling_avg_3h
     return df.withColumn(name, trailing_mean_column(rows))
 
 
-def demand_features(hourly: DataFrame) -> DataFrame:
-    """Every hourly row plus the five model inputs, nothing dropped."""
+def demand_features(hourly: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every hourly row plus the five model inputs, nothing dropped.
+
+    ``keep`` names extra input columns to carry through.
+    """
     return hourly.select(
-        "hour_start", "location_id", "borough", "zone", "demand",
+        "hour_start", "location_id", "borough", "zone", "demand", *keep,
         hour_of_day(F.col("hour_start")).alias("hour_of_day"),
         day_of_week(F.col("hour_start")).alias("day_of_week"),
         lag_column(1).alias("lag_1h"),

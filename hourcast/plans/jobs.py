@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from hourcast import schemas
 from hourcast.config import DEFAULT, DemandConfig
+from hourcast.functions.calendar import ntz
 from hourcast.operators import cleaning, evaluation, features as feat, model as mdl, reports
 from hourcast.operators.demand import fill_hour_gaps, hourly_demand, hourly_demand_named
 from hourcast.operators.zones import require_unique_ids, with_zones
@@ -55,6 +56,10 @@ class StagePaths:
     def clean(self) -> str:
         return f"{self.root}/clean_trips"
 
+    @property
+    def hourly(self) -> str:
+        return f"{self.root}/hourly_demand"
+
     @property
     def features(self) -> str:
         return f"{self.root}/feature_store"
@@ -122,22 +127,20 @@ def run_ingest(spark: SparkSession, trips_path: str, zones_path: str, paths: Sta
     return IngestReport(raw_rows, schema, stats.rows)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` in the shared checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def run_features(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAULT,
                  gap_filled: bool = False) -> FeatureReport:
     """Clean trips to the location-partitioned feature store.
 
-    The hourly counts (one row per zone-hour) are checkpointed once: they are
-    counted for the report and feed the window stage, and the clean table is
-    scanned only once. With ``gap_filled`` every clock hour between a
-    location's first and last trip becomes a row, so lags are true hours.
+    The hourly series (one row per zone-hour) is stored first: it is counted
+    for the report, feeds the window stage without a second scan of the
+    clean trips, cuts the lineage, and lets a later month be appended with
+    lags that reach back past the rows the store drops. With ``gap_filled``
+    every clock hour between a location's first and last trip becomes a
+    row, so lags are true hours.
     """
     clean = read_table(spark, paths.clean, schemas.CLEAN_TRIPS)
-    hourly = _checkpointed(hourly_demand_named(clean))
+    write_table(hourly_demand_named(clean), paths.hourly)
+    hourly = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND)
     demand_rows = hourly.count()
     series = fill_hour_gaps(hourly) if gap_filled else hourly
     write_feature_store(feat.feature_rows(series), paths.features)
@@ -145,6 +148,57 @@ def run_features(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEF
     return FeatureReport(demand_rows, feature_rows)
 
 
+@dataclass(frozen=True)
+class AppendReport:
+    month: str
+    hourly_rows: int
+    feature_rows: int
+
+
+def _month_bounds(year: int, month: int) -> tuple[str, str]:
+    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
+    return f"{year:04d}-{month:02d}-01 00:00:00", f"{ny:04d}-{nm:02d}-01 00:00:00"
+
+
+def run_append_month(spark: SparkSession, paths: StagePaths, new_clean: DataFrame, year: int,
+                     month: int, cfg: DemandConfig = DEFAULT) -> AppendReport:
+    """Extends a stored run by one month of clean, named trips.
+
+    The month's hourly rows are computed from ``new_clean`` (only pickups in
+    the month count). Their lags and rolling means need each location's last
+    24 earlier rows, which come from the stored hourly series, including rows
+    the store dropped as a location's first 24. New feature and hourly rows
+    are appended; earlier files are never rewritten. A table that already
+    holds rows of the month is left alone, so repeating an append (or
+    finishing one that stopped between its two writes) changes nothing.
+    """
+    start, end = _month_bounds(year, month)
+    in_month = (F.col("hour_start") >= ntz(start)) & (F.col("hour_start") < ntz(end))
+    history = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND)
+    new_hourly = hourly_demand_named(
+        new_clean.filter((F.col("pickup_ts") >= ntz(start)) & (F.col("pickup_ts") < ntz(end))))
+    store_has_month = not read_feature_store(spark, paths.features).filter(in_month).isEmpty()
+    hourly_has_month = not history.filter(in_month).isEmpty()
+
+    feature_rows = 0
+    if not store_has_month:
+        recent = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
+        tail = (history.filter(F.col("hour_start") < ntz(start))
+                .withColumn("rn", F.row_number().over(recent))
+                .filter(F.col("rn") <= 24).drop("rn"))
+        series = tail.withColumn("is_new", F.lit(False)).unionByName(
+            new_hourly.withColumn("is_new", F.lit(True)))
+        rows = (feat.drop_incomplete(feat.demand_features(series, keep=("is_new",)))
+                .filter("is_new").drop("is_new"))
+        (rows.repartition("location_id").sortWithinPartitions("location_id", "hour_start")
+         .write.mode("append").partitionBy("location_id").parquet(paths.features))
+        feature_rows = read_feature_store(spark, paths.features).filter(in_month).count()
+    if not hourly_has_month:
+        new_hourly.write.mode("append").parquet(paths.hourly)
+    hourly_rows = read_table(spark, paths.hourly).filter(in_month).count()
+    return AppendReport(f"{year:04d}-{month:02d}", hourly_rows, feature_rows)
+
+
 def _split(spark: SparkSession, paths: StagePaths, cfg: DemandConfig):
     store = read_feature_store(spark, paths.features)
     return feat.split_by_time(store, cfg.cutoff)
