@@ -23,7 +23,8 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.maxMetadataStringLength", "10000"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
@@ -50,3 +51,14 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="hourcast-test-")
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``EXPLAIN FORMATTED`` shows it."""
+    import uuid
+    name = "plan_" + uuid.uuid4().hex[:8]
+    df.createOrReplaceTempView(name)
+    try:
+        return df.sparkSession.sql(f"EXPLAIN FORMATTED SELECT * FROM {name}").first()[0]
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
