@@ -47,9 +47,11 @@ def latest_before_hour(forecasts: DataFrame) -> DataFrame:
 
     Late or empty forecasts are not candidates. Ties on ``issued_ts`` go to
     the larger ``forecast_id``. ``max_by`` is a plain aggregate, so each map
-    task already keeps only its best candidate per group.
+    task already keeps only its best candidate per group. Repeated rows of a
+    forecast are identical, so they need no separate deduplication shuffle:
+    whichever copy wins carries the same values.
     """
-    cand = (normalize_versions(forecasts)
+    cand = (forecasts.withColumn("model_version", F.lower(F.trim(F.col("model_version"))))
             .filter(F.col("predicted_demand").isNotNull() & (F.col("issued_ts") <= F.col("hour_start"))))
     best = (cand.groupBy("location_id", "hour_start", "model_version")
             .agg(F.max_by(F.struct("forecast_id", "issued_ts", "predicted_demand"),

@@ -58,3 +58,9 @@ def test_clean_ingest_appends_each_clean_record_once(spark, scratch):
     assert sorted(r["trip_id"] for r in rows.collect()) == [1, 1, 2, 3, 4, 5]
     assert rows.filter(F.col("trip_id") == 3).first()["zone"] is None
     assert rows.filter(F.col("trip_id") == 2).first()["zone"] == "Alpha"
+
+
+def test_bounded_state_keeps_records_within_the_lateness_limit(spark, scratch):
+    out = _run_twice(spark, scratch, lambda s, o, c: start_hourly_demand(s, o, c, max_lateness="30 days"))
+    got = {(r["location_id"], r["hour_start"]): r["demand"] for r in current_hourly_demand(spark, out).collect()}
+    assert got == {(1, D(2019, 3, 1, 8)): 4, (99, D(2019, 3, 1, 9)): 1, (1, D(2019, 3, 11, 9)): 1}
