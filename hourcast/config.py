@@ -17,6 +17,13 @@ class DemandConfig:
     into train (before) and test (at or after) and starts the scoring period.
     The tree settings are the model's; ``fit_partitions`` fixes the layout of
     the training rows so that a refit on the same input gives the same model.
+
+    ``min_instances_per_node`` makes every tree leaf hold at least that many
+    training zone-hours. Where zones are sparse most hours see a single
+    trip, and leaves of a handful of rows fit that noise: held-out error then
+    rose above simply predicting the mean demand. A floor of 200 removes
+    that, still lets the trees isolate weekday-by-hour patterns, and is a
+    negligible fraction of the 8,760 zone-hours a busy zone has per year.
     """
 
     year: int = 2019
@@ -28,6 +35,7 @@ class DemandConfig:
     max_iter: int = 50
     max_depth: int = 5
     step_size: float = 0.1
+    min_instances_per_node: int = 200
     seed: int = 42
     fit_partitions: int = 8
     # Largest zone lookup (rows) that is shipped whole to every task.

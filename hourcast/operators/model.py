@@ -44,7 +44,8 @@ def features_as_array(df: DataFrame, cols, keys=("location_id", "hour_start")) -
 def make_regressor(cfg: DemandConfig) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=cfg.label, predictionCol="prediction",
                         maxIter=cfg.max_iter, maxDepth=cfg.max_depth, stepSize=cfg.step_size,
-                        lossType="squared", seed=cfg.seed)
+                        minInstancesPerNode=cfg.min_instances_per_node, lossType="squared",
+                        seed=cfg.seed)
 
 
 def training_layout(rows: DataFrame, cfg: DemandConfig) -> DataFrame:

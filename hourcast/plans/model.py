@@ -92,8 +92,11 @@ STUMP_SCHEMA = StructType([StructField("feature", StringType(), True),
 
 
 def model_first_split_stump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tree of depth one: its split, the side means and the train SSE."""
-    cfg = DEFAULT.with_(max_iter=1, max_depth=1)
+    """One tree of depth one: its split, the side means and the train SSE.
+
+    The leaf floor is lifted so the split is the unconstrained least-squares one.
+    """
+    cfg = DEFAULT.with_(max_iter=1, max_depth=1, min_instances_per_node=1)
     _, train, _, model = _fitted(spark, data_dir, cfg)
     split = mdl.root_split(model, cfg.feature_columns)
     return mdl.split_summary(train, split)
