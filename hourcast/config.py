@@ -15,8 +15,11 @@ class DemandConfig:
 
     ``year`` bounds the trips kept by cleaning; ``cutoff`` splits feature rows
     into train (before) and test (at or after) and starts the scoring period.
-    The tree settings are the model's; ``fit_partitions`` fixes the layout of
-    the training rows so that a refit on the same input gives the same model.
+    The tree settings are the model's. Training rows get a layout that is a
+    function of the input alone (hash partitioned by location into
+    ``max(fit_partitions, ceil(rows / rows_per_fit_partition))`` partitions,
+    sorted by location and hour), so a refit on the same rows gives the same
+    model while a larger training set still spreads over more tasks.
 
     ``min_instances_per_node`` makes every tree leaf hold at least that many
     training zone-hours. Where zones are sparse most hours see a single
@@ -38,6 +41,7 @@ class DemandConfig:
     min_instances_per_node: int = 200
     seed: int = 42
     fit_partitions: int = 8
+    rows_per_fit_partition: int = 100_000
     # Largest zone lookup (rows) that is shipped whole to every task.
     max_broadcast_rows: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False)

@@ -91,6 +91,17 @@ def borough_hourly_demand(clean: DataFrame, zones: DataFrame, max_broadcast_rows
             .groupBy("hour_start", "borough").agg(F.count(F.lit(1)).alias("trips")))
 
 
+def service_zone_hourly_demand(clean: DataFrame, zones: DataFrame,
+                               max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Trips per hour and service zone (Core, Outer, Airport); unknown ids form NULL."""
+    names = zones.select("location_id", "service_zone")
+    if lookup_stats(zones).rows <= max_broadcast_rows:
+        names = F.broadcast(names)
+    return (clean.select("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
+            .join(names, "location_id", "left")
+            .groupBy("hour_start", "service_zone").agg(F.count(F.lit(1)).alias("trips")))
+
+
 def weekday_hour_profile(hourly: DataFrame) -> DataFrame:
     """Trips, zone-hour rows and mean zone-hour demand per weekday and hour of day."""
     return (hourly.groupBy(day_of_week(F.col("hour_start")).alias("day_of_week"),

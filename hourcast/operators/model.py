@@ -10,6 +10,7 @@ same rows give the same trees.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -48,10 +49,15 @@ def make_regressor(cfg: DemandConfig) -> GBTRegressor:
                         seed=cfg.seed)
 
 
-def training_layout(rows: DataFrame, cfg: DemandConfig) -> DataFrame:
-    """The fixed row layout that makes fitting repeatable."""
-    return (rows.repartition(cfg.fit_partitions, "location_id")
-            .sortWithinPartitions("location_id", "hour_start"))
+def fit_partition_count(rows: int, cfg: DemandConfig) -> int:
+    """Partitions for ``rows`` training rows: at least ``cfg.fit_partitions``."""
+    return max(cfg.fit_partitions, math.ceil(rows / cfg.rows_per_fit_partition))
+
+
+def training_layout(rows: DataFrame, cfg: DemandConfig, row_count: int | None = None) -> DataFrame:
+    """The row layout that makes fitting repeatable: it depends on the rows only."""
+    n = fit_partition_count(rows.count() if row_count is None else row_count, cfg)
+    return rows.repartition(n, "location_id").sortWithinPartitions("location_id", "hour_start")
 
 
 def require_rows(df: DataFrame, what: str) -> None:
@@ -61,9 +67,11 @@ def require_rows(df: DataFrame, what: str) -> None:
 
 def fit_model(train: DataFrame, cfg: DemandConfig) -> PipelineModel:
     """Fits assembly and trees together on ``train``; raises on an empty train side."""
-    require_rows(train, "train split")
-    rows = training_layout(train.select(*cfg.feature_columns, cfg.label, "location_id", "hour_start"), cfg)
-    rows = rows.persist()
+    n = train.count()
+    if n == 0:
+        raise EmptySplitError("train split has no rows")
+    cols = [*cfg.feature_columns, cfg.label, "location_id", "hour_start"]
+    rows = training_layout(train.select(*cols), cfg, n).persist()
     try:
         return Pipeline(stages=[assembler(cfg.feature_columns), make_regressor(cfg)]).fit(rows)
     finally:

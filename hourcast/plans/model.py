@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -84,6 +85,19 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("location_id", "hour_start", "demand", "prediction"))
 
 
+IMPORTANCE_SCHEMA = StructType([StructField("position", IntegerType(), False),
+                                StructField("feature", StringType(), False),
+                                StructField("importance", DoubleType(), False)])
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model input's share of the fitted trees' split gain (shares sum to 1)."""
+    _, _, _, model = _fitted(spark, data_dir)
+    shares = model.stages[-1].featureImportances.toArray()
+    rows = [(i + 1, c, float(v)) for i, (c, v) in enumerate(zip(DEFAULT.feature_columns, shares))]
+    return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
+
+
 STUMP_SCHEMA = StructType([StructField("feature", StringType(), True),
                            StructField("threshold", DoubleType(), True),
                            StructField("left_mean", DoubleType(), True),

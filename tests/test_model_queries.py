@@ -90,3 +90,10 @@ def test_walk_forward_beats_lag_on_average(spark, sf001):
     assert all(r["test_rows"] > 0 and r["train_rows"] > 0 for r in rows)
     assert sum(r["rmse"] for r in rows) <= sum(r["baseline_rmse"] for r in rows)
     assert rows[1]["train_rows"] > rows[0]["train_rows"]
+
+
+def test_feature_importance_shares_sum_to_one(spark, sf001):
+    rows = model.model_feature_importance(spark, sf001).orderBy("position").collect()
+    assert [r["feature"] for r in rows] == list(DEFAULT.feature_columns)
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert all(r["importance"] >= 0 for r in rows)
