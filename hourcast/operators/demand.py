@@ -62,7 +62,11 @@ def fill_hour_gaps(hourly: DataFrame) -> DataFrame:
     # row per location and lets the names ride along as hash keys.
     bounds = hourly.groupBy("location_id", "borough", "zone").agg(
         F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour"))
-    grid = bounds.select(
+    # The bounds table is tiny, so adaptive execution would fold it into one
+    # task and the whole grid would be generated there. An explicit partition
+    # count (kept as given) spreads the locations over the cluster's cores.
+    spread = bounds.repartition(hourly.sparkSession.sparkContext.defaultParallelism, "location_id")
+    grid = spread.select(
         "location_id", "borough", "zone",
         F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     counts = hourly.select("location_id", "hour_start", "demand")

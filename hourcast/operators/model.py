@@ -65,9 +65,12 @@ def require_rows(df: DataFrame, what: str) -> None:
         raise EmptySplitError(f"{what} has no rows")
 
 
-def fit_model(train: DataFrame, cfg: DemandConfig) -> PipelineModel:
-    """Fits assembly and trees together on ``train``; raises on an empty train side."""
-    n = train.count()
+def fit_model(train: DataFrame, cfg: DemandConfig, row_count: int | None = None) -> PipelineModel:
+    """Fits assembly and trees together on ``train``; raises on an empty train side.
+
+    ``row_count`` saves a pass over ``train`` when the caller already knows it.
+    """
+    n = train.count() if row_count is None else row_count
     if n == 0:
         raise EmptySplitError("train split has no rows")
     cols = [*cfg.feature_columns, cfg.label, "location_id", "hour_start"]

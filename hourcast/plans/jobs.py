@@ -210,12 +210,14 @@ def run_train(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAUL
     Fails clearly when either side is empty. The save replaces an earlier model.
     """
     train, test = _split(spark, paths, cfg)
-    mdl.require_rows(train, "train split")
+    train_rows = train.count()
+    if train_rows == 0:
+        raise mdl.EmptySplitError("train split has no rows")
     mdl.require_rows(test, "test split")
-    model = mdl.fit_model(train, cfg)
+    model = mdl.fit_model(train, cfg, train_rows)
     mdl.save_model(model, paths.model, overwrite=True)
     m = evaluation.regression_metrics(mdl.score(model, test)).first()
-    return TrainReport(train.count(), int(m["row_count"]), m["rmse"], m["r2"])
+    return TrainReport(train_rows, int(m["row_count"]), m["rmse"], m["r2"])
 
 
 def run_score(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAULT) -> ScoreReport:
