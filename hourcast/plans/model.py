@@ -27,7 +27,12 @@ from hourcast.sources import new_run_dir, read_feature_store
 
 
 def _fitted(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT):
-    rows = features(spark, data_dir, cfg)
+    """Feature rows, their split and a model fitted on the train side.
+
+    The feature rows are checkpointed first: counting, fitting and scoring
+    then read the small zone-hour table instead of rescanning the trips.
+    """
+    rows = features(spark, data_dir, cfg).checkpoint(eager=True)
     train, test = feat.split_by_time(rows, cfg.cutoff)
     return rows, train, test, mdl.fit_model(train, cfg)
 
