@@ -98,3 +98,36 @@ def test_stump_split_is_the_least_squares_split(spark, seasonal):
     rows = train.select(*cfg.feature_columns, "demand").collect()
     assert math.isclose(got["train_sse"], _exact_best_split(rows, cfg.feature_columns), rel_tol=1e-9)
     assert got["feature"] == split.feature
+
+
+def test_saved_tree_nodes_reproduce_the_predictions(spark, seasonal, scratch):
+    """Walks the stored trees (go left when value <= threshold) and sums weighted leaves."""
+    import glob
+    _, train, test = seasonal
+    cfg = DemandConfig(max_iter=5, max_depth=3)
+    model = mdl.fit_model(train, cfg)
+    path = f"{scratch}/model"
+    mdl.save_model(model, path)
+    stage = glob.glob(f"{path}/stages/1_*")[0]
+    nodes = {}
+    for r in spark.read.parquet(f"{stage}/data").collect():
+        n = r["nodeData"]
+        nodes[(r["treeID"], n["id"])] = n
+    # tree metadata rows are (tree id, metadata json, weight)
+    weights = {r[0]: r[2] for r in spark.read.parquet(f"{stage}/treesMetadata").collect()}
+
+    def predict(x):
+        total = 0.0
+        for tree, w in weights.items():
+            node = nodes[(tree, 0)]
+            while node["leftChild"] >= 0:
+                s = node["split"]
+                go_left = x[s["featureIndex"]] <= s["leftCategoriesOrThreshold"][0]
+                node = nodes[(tree, node["leftChild"] if go_left else node["rightChild"])]
+            total += w * node["prediction"]
+        return total
+
+    scored = mdl.score(model, test).select(*cfg.feature_columns, "prediction").limit(200).collect()
+    for r in scored:
+        x = [float(r[c]) for c in cfg.feature_columns]
+        assert abs(predict(x) - r["prediction"]) < 1e-9
