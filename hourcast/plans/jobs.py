@@ -283,13 +283,14 @@ def _single_run_hourly(spark: SparkSession, trips_path: str, zones_path: str, cf
 
 # --- queries ------------------------------------------------------------------
 
-def _inputs(data_dir: str) -> tuple[str, str]:
+def input_paths(data_dir: str) -> tuple[str, str]:
+    """The trip and zone table paths of a data folder."""
     return table_path(data_dir, "taxi_trips"), table_path(data_dir, "taxi_zones")
 
 
 def _ingested(spark: SparkSession, data_dir: str, name: str) -> StagePaths:
     paths = StagePaths(new_run_dir(spark, name))
-    run_ingest(spark, *_inputs(data_dir), paths)
+    run_ingest(spark, *input_paths(data_dir), paths)
     return paths
 
 
@@ -366,7 +367,7 @@ def job_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage in order from the raw feed; one row of counts and metrics."""
-    out = run_end_to_end(spark, *_inputs(data_dir), new_run_dir(spark, "job_end_to_end"))
+    out = run_end_to_end(spark, *input_paths(data_dir), new_run_dir(spark, "job_end_to_end"))
     return spark.createDataFrame([tuple(out[f.name] for f in END_TO_END_SCHEMA.fields)], END_TO_END_SCHEMA)
 
 

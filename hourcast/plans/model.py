@@ -22,7 +22,7 @@ from hourcast.functions.calendar import ntz
 from hourcast.functions.metrics import r2, rmse
 from hourcast.operators import evaluation, features as feat, model as mdl
 from hourcast.plans.common import FEATURES_CTE, features, hourly, with_ctes
-from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, _inputs
+from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, input_paths
 from hourcast.sources import new_run_dir, read_feature_store
 
 
@@ -82,7 +82,7 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the model that the training job saved, after loading it."""
     paths = StagePaths(new_run_dir(spark, "load_model"))
-    run_ingest(spark, *_inputs(data_dir), paths)
+    run_ingest(spark, *input_paths(data_dir), paths)
     run_features(spark, paths)
     run_train(spark, paths)
     test = feat.since(read_feature_store(spark, paths.features), DEFAULT.cutoff)
@@ -194,7 +194,7 @@ def next_hour_rows(hourly_rows: DataFrame, min_rows: int = 24) -> DataFrame:
 def job_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named location's forecast for the hour after its last observed hour."""
     paths = StagePaths(new_run_dir(spark, "job_score_next_hour"))
-    run_ingest(spark, *_inputs(data_dir), paths)
+    run_ingest(spark, *input_paths(data_dir), paths)
     run_features(spark, paths)
     run_train(spark, paths)
     rows = next_hour_rows(hourly(spark, data_dir))
