@@ -123,3 +123,23 @@ def top_locations(clean: DataFrame, zones: DataFrame, n: int = 10,
         "place", F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("location_id"))))
     return (ranked.join(_names(zones, max_broadcast_rows), "location_id", "left")
             .select("place", "location_id", "borough", "zone", "trips"))
+
+
+def demand_anomalies(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Zone-hours whose demand is far above the location's usual level for that slot.
+
+    The usual level and spread are the mean and population standard deviation
+    of the location's zone-hour demand on the same weekday and hour of day
+    (its weekly profile: at most 168 rows per location, so the profile join
+    is small and keyed). A row is flagged when its demand exceeds the mean by
+    more than ``threshold`` spreads.
+    """
+    slot = hourly.withColumns({"day_of_week": day_of_week(F.col("hour_start")),
+                               "hour_of_day": hour_of_day(F.col("hour_start"))})
+    profile = (slot.groupBy("location_id", "day_of_week", "hour_of_day")
+               .agg(F.avg("demand").alias("usual_demand"), F.stddev_pop("demand").alias("spread")))
+    return (slot.join(profile, ["location_id", "day_of_week", "hour_of_day"])
+            .filter((F.col("spread") > 0)
+                    & (F.col("demand") > F.col("usual_demand") + F.lit(threshold) * F.col("spread")))
+            .select("hour_start", "location_id", "borough", "zone", "demand", "usual_demand", "spread",
+                    ((F.col("demand") - F.col("usual_demand")) / F.col("spread")).alias("z_score")))
