@@ -83,27 +83,33 @@ def daily_demand(clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1
             .select("pickup_date", "location_id", "borough", "zone", "trips"))
 
 
-def borough_hourly_demand(clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Trips per hour and borough; unknown ids form the NULL borough.
-
-    Names are attached map-side (broadcast), so the only shuffle carries
-    partial counts keyed by hour and borough.
+def _hourly_by_name(clean: DataFrame, zones: DataFrame, name: str, out: str,
+                    max_broadcast_rows: int) -> DataFrame:
+    """Trips per hour and one lookup column (``name``), counted as ``out``.
+
+    With a broadcastable lookup the name is attached map-side and the only
+    shuffle carries partial counts keyed by hour and name. Otherwise trips
+    are first counted per zone-hour, so the shuffled join sees one row per
+    zone-hour and a busy zone cannot skew it.
     """
-    names = _names(zones, max_broadcast_rows).select("location_id", "borough")
-    return (clean.select("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
-            .join(names, "location_id", "left")
-            .groupBy("hour_start", "borough").agg(F.count(F.lit(1)).alias("trips")))
+    names = zones.select("location_id", name)
+    hourly_trips = clean.select("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
+    if lookup_stats(zones).rows <= max_broadcast_rows:
+        return (hourly_trips.join(F.broadcast(names), "location_id", "left")
+                .groupBy("hour_start", name).agg(F.count(F.lit(1)).alias(out)))
+    return (hourly_counts(clean).join(names, "location_id", "left")
+            .groupBy("hour_start", name).agg(F.sum("demand").alias(out)))
+
+
+def borough_hourly_demand(clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Trips per hour and borough; unknown ids form the NULL borough."""
+    return _hourly_by_name(clean, zones, "borough", "trips", max_broadcast_rows)
 
 
 def service_zone_hourly_demand(clean: DataFrame, zones: DataFrame,
                                max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Trips per hour and service zone (Core, Outer, Airport); unknown ids form NULL."""
-    names = zones.select("location_id", "service_zone")
-    if lookup_stats(zones).rows <= max_broadcast_rows:
-        names = F.broadcast(names)
-    return (clean.select("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
-            .join(names, "location_id", "left")
-            .groupBy("hour_start", "service_zone").agg(F.count(F.lit(1)).alias("trips")))
+    return _hourly_by_name(clean, zones, "service_zone", "trips", max_broadcast_rows)
 
 
 def weekday_hour_profile(hourly: DataFrame) -> DataFrame:

@@ -51,19 +51,36 @@ def require_unique_ids(zones: DataFrame) -> LookupStats:
     return stats
 
 
+def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, salts: int = 32) -> DataFrame:
+    """Left join of ``rows`` to a lookup unique on ``key``, split ``salts`` ways.
+
+    Each row gets a salt computed from its own values (so a retried task
+    sends it to the same place), and the lookup is repeated once per salt.
+    A key that holds a third of all rows is then spread over ``salts``
+    tasks instead of one.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", salt)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def with_zones(trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1_000_000,
-               stats: LookupStats | None = None) -> DataFrame:
+               stats: LookupStats | None = None, salts: int = 32) -> DataFrame:
     """Left join of ``trips`` to zone names on ``location_id``; no match gives NULLs.
 
     The lookup is shipped whole to every task (no shuffle of the trips) when
-    its measured row count is at most ``max_broadcast_rows``; a larger lookup
-    falls back to a shuffled join that adaptive execution may still convert.
+    its measured row count is at most ``max_broadcast_rows``. A larger lookup
+    is joined with salting, since a busy zone can hold a large share of all
+    trips.
     """
     names = zone_names(zones)
     stats = stats or lookup_stats(zones)
     if stats.rows <= max_broadcast_rows:
-        names = F.broadcast(names)
-    return trips.join(names, "location_id", "left").select(*trips.columns, "borough", "zone")
+        joined = trips.join(F.broadcast(names), "location_id", "left")
+    else:
+        joined = salted_left_join(trips, names, "location_id", salts)
+    return joined.select(*trips.columns, "borough", "zone")
 
 
 def unmatched_locations(clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:

@@ -54,3 +54,23 @@ def test_repeated_zone_id_stops_ingest(spark):
 def test_unmatched_locations(spark):
     out = zone_ops.unmatched_locations(clean_trips(trips_df(spark), 2019), zones_df(spark))
     assert [(r["location_id"], r["trips"]) for r in out.collect()] == [(99, 1)]
+
+
+def test_salted_join_equals_the_broadcast_join(spark):
+    trips = clean_trips(trips_df(spark), 2019)
+    a = zone_ops.with_zones(trips, zones_df(spark))
+    b = zone_ops.with_zones(trips, zones_df(spark), max_broadcast_rows=2, salts=4)
+    def rows(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+    assert rows(a) == rows(b)
+    assert b.columns == a.columns
+
+
+def test_borough_counts_without_broadcast_match(spark):
+    from hourcast.operators import demand
+    trips = clean_trips(trips_df(spark), 2019)
+    a = demand.borough_hourly_demand(trips, zones_df(spark))
+    b = demand.borough_hourly_demand(trips, zones_df(spark), max_broadcast_rows=2)
+    def rows(df):
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.collect())
+    assert rows(a) == rows(b)
