@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from hourcast.config import DEFAULT, DemandConfig
 from hourcast.functions.calendar import ntz
 from hourcast.functions.metrics import r2, rmse
-from hourcast.operators import evaluation, features as feat, model as mdl
+from hourcast.operators import features as feat, model as mdl
 from hourcast.plans.common import FEATURES_CTE, features, hourly, with_ctes
 from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, input_paths
 from hourcast.sources import new_run_dir, read_feature_store

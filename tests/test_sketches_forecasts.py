@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from hourcast.operators import forecasts as fc
 from hourcast.plans import demand
