@@ -21,9 +21,10 @@ from hourcast.config import DEFAULT, DemandConfig
 from hourcast.functions.calendar import ntz
 from hourcast.functions.metrics import r2, rmse
 from hourcast.operators import features as feat, model as mdl
-from hourcast.plans.common import FEATURES_CTE, features, hourly, with_ctes
+from hourcast.plans.common import FEATURES_CTE, features, with_ctes
 from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, input_paths
-from hourcast.sources import new_run_dir, read_feature_store
+from hourcast import schemas
+from hourcast.sources import new_run_dir, read_feature_store, read_table
 
 
 def _fitted(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT):
@@ -191,14 +192,22 @@ def next_hour_rows(hourly_rows: DataFrame, min_rows: int = 24) -> DataFrame:
             .filter(F.col("demand").isNull())
             .select(*NEXT_HOUR_COLUMNS))
 
+def score_next_hour(model, hourly_rows: DataFrame, min_rows: int = 24) -> DataFrame:
+    """The model's forecast for each named location's next hour (see :func:`next_hour_rows`)."""
+    return mdl.score(model, next_hour_rows(hourly_rows, min_rows))
+
+
 def job_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each named location's forecast for the hour after its last observed hour."""
+    """Each named location's forecast for the hour after its last observed hour.
+
+    Uses the model and the hourly series stored by the training run.
+    """
     paths = StagePaths(new_run_dir(spark, "job_score_next_hour"))
     run_ingest(spark, *input_paths(data_dir), paths)
     run_features(spark, paths)
     run_train(spark, paths)
-    rows = next_hour_rows(hourly(spark, data_dir))
-    return mdl.score(mdl.load_model(paths.model), rows)
+    stored_hourly = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND)
+    return score_next_hour(mdl.load_model(paths.model), stored_hourly)
 
 
 ASSEMBLE_FEATURES_SQL = with_ctes(FEATURES_CTE, """

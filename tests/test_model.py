@@ -131,3 +131,16 @@ def test_saved_tree_nodes_reproduce_the_predictions(spark, seasonal, scratch):
     for r in scored:
         x = [float(r[c]) for c in cfg.feature_columns]
         assert abs(predict(x) - r["prediction"]) < 1e-9
+
+
+def test_next_hour_forecast_equals_the_model_on_the_same_inputs(spark, seasonal):
+    from hourcast.plans.model import score_next_hour
+    _, train, _ = seasonal
+    cfg = DemandConfig(max_iter=5)
+    model = mdl.fit_model(train, cfg)
+    out = score_next_hour(model, seasonal_hourly(spark)).collect()
+    assert len(out) == 3 and all(r["hour_start"] == dt.datetime(2024, 1, 29) for r in out)
+    again = spark.createDataFrame([tuple(r[c] for c in cfg.feature_columns) for r in out],
+                                  "hour_of_day int, day_of_week int, lag_1h bigint, lag_24h bigint, rolling_avg_3h double")
+    preds = [r["prediction"] for r in mdl.score(model, again).collect()]
+    assert preds == [r["prediction"] for r in out]
