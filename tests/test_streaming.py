@@ -64,3 +64,39 @@ def test_bounded_state_keeps_records_within_the_lateness_limit(spark, scratch):
     out = _run_twice(spark, scratch, lambda s, o, c: start_hourly_demand(s, o, c, max_lateness="30 days"))
     got = {(r["location_id"], r["hour_start"]): r["demand"] for r in current_hourly_demand(spark, out).collect()}
     assert got == {(1, D(2019, 3, 1, 8)): 4, (99, D(2019, 3, 1, 9)): 1, (1, D(2019, 3, 11, 9)): 1}
+
+
+def test_scoring_stream_matches_batch_features_across_restarts(spark, scratch):
+    from hourcast.config import DemandConfig
+    from hourcast.operators import demand, features as feat, model as mdl
+    from hourcast.operators.cleaning import clean_trips
+    from hourcast.streaming import scored_hours, start_scoring
+
+    # made-up feed: location 1 has (h % 4) + 1 trips in each of 30 hours, each record received at pickup
+    start = D(2019, 5, 1)
+    rows, tid = [], 0
+    for h in range(30):
+        for k in range(h % 4 + 1):
+            tid += 1
+            t = start + dt.timedelta(hours=h, minutes=5 * k)
+            rows.append(_trip(tid, t, t + dt.timedelta(minutes=15)))
+    zones = zones_df(spark)
+    trips = spark.createDataFrame(rows, schemas.TRIPS)
+    batch = feat.feature_rows(demand.hourly_demand(clean_trips(trips, 2019), zones))
+    model = mdl.fit_model(batch, DemandConfig(max_iter=2, min_instances_per_node=1))
+    mdl.save_model(model, f"{scratch}/model")
+
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    first = [r for r in rows if r[2] < start + dt.timedelta(hours=26)]
+    second = [r for r in rows if r[2] >= start + dt.timedelta(hours=26)]
+    for name, part in (("part-1", first), ("part-2", second)):
+        _land(spark, feed, name, part)
+        run_to_end(start_scoring(trip_stream(spark, feed), zones, f"{scratch}/model", out, ckpt))
+
+    cols = ["hour_start", "demand", "lag_1h", "lag_24h", "rolling_avg_3h"]
+    got = {r["hour_start"]: tuple(r[c] for c in cols) for r in scored_hours(spark, out).collect()}
+    want = {r["hour_start"]: tuple(r[c] for c in cols) for r in batch.collect()}
+    assert got, "nothing was scored"
+    assert set(got) <= set(want)
+    assert all(got[h] == want[h] for h in got)
+    assert max(got) >= start + dt.timedelta(hours=27)
