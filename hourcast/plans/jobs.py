@@ -3,7 +3,8 @@
 Stages hand over through stored tables under one run folder::
 
     raw trips + zone lookup -> ingest -> clean_trips/
-    clean_trips/ -> features -> feature_store/location_id=*/
+    clean_trips/ -> features -> hourly_demand/, feature_store/location_id=*/
+    hourly_demand/ + one month of clean trips -> append -> more rows in both
     feature_store/ -> train -> model/
     feature_store/ + model/ -> score -> predictions/
     predictions/ -> reports -> reports/borough_ranking/, reports/zone_series/
