@@ -52,3 +52,20 @@ def metrics_by_zone(scored: DataFrame, label: str = "demand", prediction: str =
                  F.avg(label).alias("mean_demand"),
                  F.avg(prediction).alias("mean_prediction"),
                  rmse(label, prediction).alias("rmse")))
+
+
+def residual_bands(scored: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = 10_000,
+                   label: str = "demand", prediction: str = "prediction") -> DataFrame:
+    """Per location: row count, mean residual and residual quantiles (demand minus prediction).
+
+    Adding a location's low and high residual quantiles to a prediction gives
+    a forecast band. The quantiles come from mergeable sketches, so a busy
+    location's residuals are never gathered in one task.
+    """
+    resid = (F.col(label) - F.col(prediction)).cast("double")
+    names = [f"residual_p{int(round(q * 100))}" for q in quantiles]
+    out = (scored.groupBy("location_id", "borough", "zone")
+           .agg(F.count(F.lit(1)).alias("row_count"), F.avg(resid).alias("mean_residual"),
+                F.percentile_approx(resid, list(quantiles), accuracy).alias("q")))
+    return out.select("location_id", "borough", "zone", "row_count", "mean_residual",
+                      *[F.col("q")[i].alias(n) for i, n in enumerate(names)])

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from hourcast.config import DEFAULT, DemandConfig
 from hourcast.functions.calendar import ntz
 from hourcast.functions.metrics import r2, rmse
-from hourcast.operators import features as feat, model as mdl
+from hourcast.operators import evaluation, features as feat, model as mdl
 from hourcast.plans.common import FEATURES_CTE, features, with_ctes
 from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, input_paths
 from hourcast import schemas
@@ -104,6 +104,12 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
 
 
+def residual_bands_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, the 10th, 50th and 90th percentile of the model's test residuals."""
+    _, _, test, model = _fitted(spark, data_dir)
+    return evaluation.residual_bands(mdl.score(model, test))
+
+
 STUMP_SCHEMA = StructType([StructField("feature", StringType(), True),
                            StructField("threshold", DoubleType(), True),
                            StructField("left_mean", DoubleType(), True),

@@ -77,3 +77,16 @@ def test_largest_errors_ranked(spark):
     out = reports.largest_errors(df, 3).collect()
     assert [(r["place"], r["demand"], r["abs_error"]) for r in out] == [(1, 9, 8.0), (2, 5, 4.0), (3, 5, 4.0)]
     assert out[1]["hour_start"] < out[2]["hour_start"]
+
+
+def test_residual_bands_per_location(spark):
+    import datetime as dt
+    # made-up scored rows: location 1 residuals 0..99, location 2 residuals all 5
+    rows = [(dt.datetime(2019, 10, 1) + dt.timedelta(hours=i), 1, "X", "A", i, 0.0) for i in range(100)]
+    rows += [(dt.datetime(2019, 10, 1) + dt.timedelta(hours=i), 2, "Y", "B", 6, 1.0) for i in range(10)]
+    df = spark.createDataFrame(rows, "hour_start timestamp_ntz, location_id int, borough string, zone string, demand bigint, prediction double")
+    out = {r["location_id"]: r for r in evaluation.residual_bands(df).collect()}
+    a, b = out[1], out[2]
+    assert a["row_count"] == 100 and abs(a["mean_residual"] - 49.5) < 1e-12
+    assert abs(a["residual_p10"] - 9) <= 1 and abs(a["residual_p50"] - 49) <= 1 and abs(a["residual_p90"] - 89) <= 1
+    assert (b["residual_p10"], b["residual_p50"], b["residual_p90"]) == (5.0, 5.0, 5.0)

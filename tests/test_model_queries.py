@@ -97,3 +97,10 @@ def test_feature_importance_shares_sum_to_one(spark, sf001):
     assert [r["feature"] for r in rows] == list(DEFAULT.feature_columns)
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
     assert all(r["importance"] >= 0 for r in rows)
+
+
+def test_residual_bands_cover_every_test_row(spark, sf001, split):
+    _, _, test = split
+    rows = model.residual_bands_by_zone(spark, sf001).collect()
+    assert sum(r["row_count"] for r in rows) == test.count()
+    assert all(r["residual_p10"] <= r["residual_p50"] <= r["residual_p90"] for r in rows)
