@@ -149,3 +149,17 @@ def demand_anomalies(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
                     & (F.col("demand") > F.col("usual_demand") + F.lit(threshold) * F.col("spread")))
             .select("hour_start", "location_id", "borough", "zone", "demand", "usual_demand", "spread",
                     ((F.col("demand") - F.col("usual_demand")) / F.col("spread")).alias("z_score")))
+
+
+def hour_coverage(hourly: DataFrame) -> DataFrame:
+    """Per location: hours with trips, first and last such hour, and the share of
+    the clock hours between them that had any trip.
+
+    A low share marks a sparse series, where a row-based lag of 24 reaches
+    far more than a day back.
+    """
+    return (hourly.groupBy("location_id", "borough", "zone")
+            .agg(F.count(F.lit(1)).alias("hours_with_trips"),
+                 F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour"))
+            .withColumn("span_hours", F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1)
+            .withColumn("coverage", F.col("hours_with_trips") / F.col("span_hours")))
