@@ -200,7 +200,7 @@ class Normalised:
 def fit(triples: DataFrame, share: np.ndarray) -> Normalised:
     rows = triples.count()
     weights, shares = new_weights(share), -(-rows // SHARE_TRIPLES)
-    dealt = triples.repartition(shares or 1, "triple").sortWithinPartitions("triple")
+    dealt = triples.repartition(shares or 1).sortWithinPartitions("triple")
 
     def one_pass(k: int, start) -> list[np.ndarray]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
