@@ -31,8 +31,8 @@ def _report(stage: str, value) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourcast", description="Hourly taxi demand pipeline")
     parser.add_argument("stage", choices=["all", "ingest", "features", "train", "score", "reports"])
-    parser.add_argument("--trips", help="raw trip table (Parquet)")
-    parser.add_argument("--zones", help="zone lookup (Parquet)")
+    parser.add_argument("--trips", help="raw trip table (Parquet), or a quoted pattern of monthly ones")
+    parser.add_argument("--zones", help="zone lookup (Parquet, or CSV by its name)")
     parser.add_argument("--out", required=True, help="run folder shared by all stages")
     parser.add_argument("--year", type=int, default=DEFAULT.year)
     parser.add_argument("--cutoff", default=DEFAULT.cutoff, help="first hour of the test period")

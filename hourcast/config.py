@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 # The five model inputs, in the order they are packed into the feature vector.
 FEATURE_COLUMNS = ("hour_of_day", "day_of_week", "lag_1h", "lag_24h", "rolling_avg_3h")
 
+# Names that monthly trip files and zone lookups of the public feed give to the library's columns.
+FEED_NAMES = (
+    ("VendorID", "vendor_id"), ("tpep_pickup_datetime", "pickup_ts"), ("tpep_dropoff_datetime", "dropoff_ts"),
+    ("RatecodeID", "ratecode_id"), ("PULocationID", "location_id"), ("DOLocationID", "dropoff_location_id"),
+    ("LocationID", "location_id"), ("Borough", "borough"), ("Zone", "zone"),
+)
+
 
 @dataclass(frozen=True)
 class DemandConfig:
@@ -16,7 +23,7 @@ class DemandConfig:
     ``year`` bounds the trips kept by cleaning; ``cutoff`` splits feature rows
     into train (before) and test (at or after) and starts the scoring period.
     The tree settings are the model's. Training rows get a layout that is a
-    function of the input alone (hash partitioned by location into
+    function of the input alone (hash partitioned by location and hour into
     ``max(fit_partitions, ceil(rows / rows_per_fit_partition))`` partitions,
     sorted by location and hour), so a refit on the same rows gives the same
     model while a larger training set still spreads over more tasks.
@@ -40,11 +47,11 @@ class DemandConfig:
     step_size: float = 0.1
     min_instances_per_node: int = 200
     seed: int = 42
+    feed_names: tuple[tuple[str, str], ...] = FEED_NAMES
     fit_partitions: int = 8
     rows_per_fit_partition: int = 100_000
     # Largest zone lookup (rows) that is shipped whole to every task.
     max_broadcast_rows: int = 1_000_000
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "DemandConfig":
         return replace(self, **changes)

@@ -25,7 +25,7 @@ def ntz(value: str | dt.datetime | dt.date) -> Column:
 
 
 def hour_bucket(ts: Column | str, duration: str = "1 hour") -> Column:
-    """Tumbling bucket ``struct<start, end>`` aligned to midnight; NULL stays NULL."""
+    """Tumbling bucket ``struct<start, end>`` aligned to midnight; a row whose timestamp is NULL is dropped."""
     return F.window(ts, duration)
 
 

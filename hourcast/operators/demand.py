@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.calendar import day_of_week, hour_of_day, hour_start, pickup_date
-from hourcast.operators.zones import lookup_stats, zone_names
+from hourcast.operators.zones import require_unique_ids, zone_names
 
 HOURLY_COLUMNS = ("hour_start", "location_id", "borough", "zone", "demand")
 
 
 def _names(zones: DataFrame, max_broadcast_rows: int) -> DataFrame:
     names = zone_names(zones)
-    return F.broadcast(names) if lookup_stats(zones).rows <= max_broadcast_rows else names
+    return F.broadcast(names) if require_unique_ids(zones).rows <= max_broadcast_rows else names
 
 
 def with_hour_start(clean: DataFrame, ts: str = "pickup_ts") -> DataFrame:
@@ -54,25 +54,16 @@ def hourly_demand_named(named_clean: DataFrame) -> DataFrame:
 def fill_hour_gaps(hourly: DataFrame) -> DataFrame:
     """Every clock hour from each location's first to last hour with trips.
 
-    Missing hours get demand 0 and the location's names. The hour grid is
-    generated per location from its bounds, so its size follows the span of
-    hours, never the trip count.
+    Missing hours get demand 0 and the location's names.
     """
-    # A location has one (borough, zone), so grouping by all three keeps one
-    # row per location and lets the names ride along as hash keys.
-    bounds = hourly.groupBy("location_id", "borough", "zone").agg(
-        F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour"))
-    # The bounds table is tiny, so adaptive execution would fold it into one
-    # task and the whole grid would be generated there. An explicit partition
-    # count (kept as given) spreads the locations over the cluster's cores.
-    spread = bounds.repartition(hourly.sparkSession.sparkContext.defaultParallelism, "location_id")
-    grid = spread.select(
-        "location_id", "borough", "zone",
-        F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    counts = hourly.select("location_id", "hour_start", "demand")
-    return (grid.join(counts, ["location_id", "hour_start"], "left")
-            .select("hour_start", "location_id", "borough", "zone",
-                    F.coalesce(F.col("demand"), F.lit(0).cast("long")).alias("demand")))
+    location = Window.partitionBy("location_id", "borough", "zone").orderBy("hour_start")
+    hour = F.expr("INTERVAL 1 HOUR")
+    # Each row also stands for the empty hours up to the location's next row.
+    until = F.coalesce(F.lead("hour_start").over(location) - hour, F.col("hour_start"))
+    return (hourly.withColumn("until", until)
+            .select(F.explode(F.sequence("hour_start", "until", hour)).alias("hour"), "hour_start", "location_id", "borough", "zone", "demand")
+            .select(F.col("hour").alias("hour_start"), "location_id", "borough", "zone",
+                    F.when(F.col("hour") == F.col("hour_start"), F.col("demand")).otherwise(F.lit(0).cast("long")).alias("demand")))
 
 
 def daily_demand(clean: DataFrame, zones: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -94,7 +85,7 @@ def _hourly_by_name(clean: DataFrame, zones: DataFrame, name: str, out: str,
     """
     names = zones.select("location_id", name)
     hourly_trips = clean.select("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
-    if lookup_stats(zones).rows <= max_broadcast_rows:
+    if require_unique_ids(zones).rows <= max_broadcast_rows:
         return (hourly_trips.join(F.broadcast(names), "location_id", "left")
                 .groupBy("hour_start", name).agg(F.count(F.lit(1)).alias(out)))
     return (hourly_counts(clean).join(names, "location_id", "left")

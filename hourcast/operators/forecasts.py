@@ -13,7 +13,7 @@ def normalize_versions(forecasts: DataFrame) -> DataFrame:
 
     Repeated forecast rows are exact copies, so any copy represents the id.
     """
-    return (forecasts.dropDuplicates(["forecast_id"])
+    return (forecasts.distinct()
             .withColumn("model_version", F.lower(F.trim(F.col("model_version")))))
 
 

@@ -3,8 +3,7 @@
 The pipeline packs the five inputs into a vector and fits boosted
 regression trees (squared loss) with demand as the label. Location is not
 an input. Training rows are laid out the same way before every fit (hash
-partitioned by location into a fixed number of partitions, sorted by
-location and hour), which together with the fixed seed makes a refit on the
+partitioned by location and hour, sorted within partitions), which together with the fixed seed makes a refit on the
 same rows give the same trees.
 """
 
@@ -57,7 +56,7 @@ def fit_partition_count(rows: int, cfg: DemandConfig) -> int:
 def training_layout(rows: DataFrame, cfg: DemandConfig, row_count: int | None = None) -> DataFrame:
     """The row layout that makes fitting repeatable: it depends on the rows only."""
     n = fit_partition_count(rows.count() if row_count is None else row_count, cfg)
-    return rows.repartition(n, "location_id").sortWithinPartitions("location_id", "hour_start")
+    return rows.repartition(n, "location_id", "hour_start").sortWithinPartitions("location_id", "hour_start")
 
 
 def require_rows(df: DataFrame, what: str) -> None:

@@ -80,7 +80,6 @@ FROM hourly""")
 
 DEMAND_FEATURES_SQL = with_ctes(ALL_FEATURES_CTE, "SELECT * FROM all_features")
 DROP_INCOMPLETE_SQL = with_ctes(FEATURES_CTE, "SELECT * FROM features")
-FEATURE_ROWS_SQL = DROP_INCOMPLETE_SQL
 
 SPLIT_BY_TIME_SQL = with_ctes(FEATURES_CTE, """
 SELECT *, CASE WHEN hour_start < TIMESTAMP '2019-10-01 00:00:00' THEN 'train' ELSE 'test' END AS split

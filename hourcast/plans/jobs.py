@@ -44,7 +44,9 @@ from hourcast.plans.common import (
     test_rows,
     with_ctes,
 )
+from hourcast.sources.files import read_feed_trips, read_feed_zones
 from hourcast.sources.tables import table_path
+from hourcast.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -116,10 +118,11 @@ def run_ingest(spark: SparkSession, trips_path: str, zones_path: str, paths: Sta
                cfg: DemandConfig = DEFAULT) -> IngestReport:
     """Raw feed and lookup to the stored clean-trips table with zone names.
 
+    ``trips_path`` may be a pattern of monthly files, ``zones_path`` a CSV file.
     Stops before writing anything if a zone id repeats in the lookup.
     """
-    trips = tables.read_trips(spark, trips_path)
-    zones = tables.read_zones(spark, zones_path)
+    trips = read_feed_trips(spark, trips_path, cfg.feed_names)
+    zones = read_feed_zones(spark, zones_path, cfg.feed_names)
     stats = require_unique_ids(zones)
     raw_rows = trips.count()
     schema = [(f.name, f.dataType.simpleString()) for f in trips.schema.fields]
@@ -149,6 +152,10 @@ def run_features(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEF
     return FeatureReport(demand_rows, feature_rows)
 
 
+class StoredMonthDiffersError(ValueError):
+    """A month is already stored with other counts than its trips give."""
+
+
 @dataclass(frozen=True)
 class AppendReport:
     month: str
@@ -168,34 +175,41 @@ def run_append_month(spark: SparkSession, paths: StagePaths, new_clean: DataFram
     The month's hourly rows are computed from ``new_clean`` (only pickups in
     the month count). Their lags and rolling means need each location's last
     24 earlier rows, which come from the stored hourly series, including rows
-    the store dropped as a location's first 24. New feature and hourly rows
-    are appended; earlier files are never rewritten. A table that already
-    holds rows of the month is left alone, so repeating an append (or
-    finishing one that stopped between its two writes) changes nothing.
+    the store dropped as a location's first 24. Only zone-hours that are not
+    stored yet are appended, to either table; earlier files are never
+    rewritten. So an append that stopped part-way is completed by the next,
+    and a repeated one changes nothing. If an hour is stored with another
+    count than the new trips give, nothing is written and an error raised.
     """
     start, end = _month_bounds(year, month)
     in_month = (F.col("hour_start") >= ntz(start)) & (F.col("hour_start") < ntz(end))
+    keys = ["location_id", "hour_start"]
     history = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND)
-    new_hourly = hourly_demand_named(
-        new_clean.filter((F.col("pickup_ts") >= ntz(start)) & (F.col("pickup_ts") < ntz(end))))
-    store_has_month = not read_feature_store(spark, paths.features).filter(in_month).isEmpty()
-    hourly_has_month = not history.filter(in_month).isEmpty()
-
-    feature_rows = 0
-    if not store_has_month:
-        recent = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
-        tail = (history.filter(F.col("hour_start") < ntz(start))
-                .withColumn("rn", F.row_number().over(recent))
-                .filter(F.col("rn") <= 24).drop("rn"))
-        series = tail.withColumn("is_new", F.lit(False)).unionByName(
-            new_hourly.withColumn("is_new", F.lit(True)))
-        rows = (feat.drop_incomplete(feat.demand_features(series, keep=("is_new",)))
-                .filter("is_new").drop("is_new"))
-        (rows.repartition("location_id").sortWithinPartitions("location_id", "hour_start")
+    store = read_feature_store(spark, paths.features)
+    new_hourly = checkpointed(hourly_demand_named(
+        new_clean.filter((F.col("pickup_ts") >= ntz(start)) & (F.col("pickup_ts") < ntz(end)))))
+    for stored in (history, store):
+        before = stored.filter(in_month).select(*keys, F.col("demand").alias("stored_demand"))
+        changed = before.join(new_hourly, keys, "left").filter(~F.col("demand").eqNullSafe(F.col("stored_demand"))).first()
+        if changed:
+            raise StoredMonthDiffersError(f"location {changed.location_id}, {changed.hour_start}: {changed.stored_demand} trips are stored, {changed.demand or 0} arrived")
+
+    recent = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
+    tail = (history.filter(F.col("hour_start") < ntz(start))
+            .withColumn("rn", F.row_number().over(recent))
+            .filter(F.col("rn") <= 24).drop("rn"))
+    series = tail.withColumn("is_new", F.lit(False)).unionByName(
+        new_hourly.withColumn("is_new", F.lit(True)))
+    rows = (feat.drop_incomplete(feat.demand_features(series, keep=("is_new",)))
+            .filter("is_new").drop("is_new"))
+    missing = checkpointed(rows.join(store.filter(in_month).select(*keys), keys, "left_anti").select(*rows.columns))
+    if not missing.isEmpty():
+        (missing.repartition("location_id").sortWithinPartitions("location_id", "hour_start")
          .write.mode("append").partitionBy("location_id").parquet(paths.features))
-        feature_rows = read_feature_store(spark, paths.features).filter(in_month).count()
-    if not hourly_has_month:
-        new_hourly.write.mode("append").parquet(paths.hourly)
+    missing = checkpointed(new_hourly.join(history.filter(in_month).select(*keys), keys, "left_anti").select(*new_hourly.columns))
+    if not missing.isEmpty():
+        missing.write.mode("append").parquet(paths.hourly)
+    feature_rows = read_feature_store(spark, paths.features).filter(in_month).count()
     hourly_rows = read_table(spark, paths.hourly).filter(in_month).count()
     return AppendReport(f"{year:04d}-{month:02d}", hourly_rows, feature_rows)
 
@@ -223,9 +237,13 @@ def run_train(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAUL
 
 def run_score(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAULT) -> ScoreReport:
     """Loads the saved model, scores every feature row from the cutoff on and
-    writes the predictions table; metrics come from the table as written."""
+    writes the predictions table; metrics come from the table as written.
+
+    With no rows to score it fails and leaves earlier predictions as they are.
+    """
     model = mdl.load_model(paths.model)
     rows = feat.since(read_feature_store(spark, paths.features), cfg.cutoff)
+    mdl.require_rows(rows, "scoring period")
     write_predictions(mdl.score(model, rows), paths.predictions)
     preds = read_table(spark, paths.predictions, schemas.PREDICTIONS)
     m = evaluation.regression_metrics(preds).first()
@@ -277,8 +295,8 @@ def run_end_to_end(spark: SparkSession, trips_path: str, zones_path: str, root:
 
 
 def _single_run_hourly(spark: SparkSession, trips_path: str, zones_path: str, cfg: DemandConfig) -> DataFrame:
-    trips = tables.read_trips(spark, trips_path)
-    return hourly_demand(cleaning.clean_trips(trips, cfg.year), tables.read_zones(spark, zones_path),
+    trips = read_feed_trips(spark, trips_path, cfg.feed_names)
+    return hourly_demand(cleaning.clean_trips(trips, cfg.year), read_feed_zones(spark, zones_path, cfg.feed_names),
                          cfg.max_broadcast_rows)
 
 

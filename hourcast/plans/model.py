@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -24,7 +25,8 @@ from hourcast.operators import evaluation, features as feat, model as mdl
 from hourcast.plans.common import FEATURES_CTE, features, with_ctes
 from hourcast.plans.jobs import StagePaths, run_features, run_ingest, run_train, input_paths
 from hourcast import schemas
-from hourcast.sources import new_run_dir, read_feature_store, read_table
+from hourcast.sources import new_run_dir, read_feature_store, read_table, write_table
+from hourcast.sources.workspace import checkpointed
 
 
 def _fitted(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT):
@@ -33,7 +35,7 @@ def _fitted(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT):
     The feature rows are checkpointed first: counting, fitting and scoring
     then read the small zone-hour table instead of rescanning the trips.
     """
-    rows = features(spark, data_dir, cfg).checkpoint(eager=True)
+    rows = checkpointed(features(spark, data_dir, cfg))
     train, test = feat.split_by_time(rows, cfg.cutoff)
     return rows, train, test, mdl.fit_model(train, cfg)
 
@@ -172,7 +174,7 @@ def backtest(rows: DataFrame, cutoffs: list[str], cfg: DemandConfig = DEFAULT,
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly refits from July to December, each measured on its month beside lag_1h."""
-    rows = features(spark, data_dir).checkpoint(eager=True)
+    rows = checkpointed(features(spark, data_dir))
     return backtest(rows, monthly_cutoffs(DEFAULT.year, 7, 12))
 
 
@@ -198,6 +200,7 @@ def next_hour_rows(hourly_rows: DataFrame, min_rows: int = 24) -> DataFrame:
             .filter(F.col("demand").isNull())
             .select(*NEXT_HOUR_COLUMNS))
 
+
 def score_next_hour(model, hourly_rows: DataFrame, min_rows: int = 24) -> DataFrame:
     """The model's forecast for each named location's next hour (see :func:`next_hour_rows`)."""
     return mdl.score(model, next_hour_rows(hourly_rows, min_rows))
@@ -216,6 +219,42 @@ def job_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_next_hour(mdl.load_model(paths.model), stored_hourly)
 
 
+def forecast_hours(model, hourly_rows: DataFrame, hours: int = 24) -> DataFrame:
+    """Forecasts for the ``hours`` after the latest one of any location, for each named location with 24 rows or more.
+
+    Each forecast becomes the location's newest value, which the next hour's
+    lags and mean look back at. Only the last 24 values of each location are
+    carried along, so a step's work follows the number of locations.
+    """
+    latest = hourly_rows.agg(F.max("hour_start")).first()[0]
+    newest = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
+    places = ["location_id", "borough", "zone"]
+    series = (hourly_rows.filter("borough IS NOT NULL AND zone IS NOT NULL").withColumn("rn", F.row_number().over(newest)).filter("rn <= 24")
+              .groupBy(*places).agg(F.transform(F.array_sort(F.collect_list(F.struct("hour_start", "demand"))), lambda x: x["demand"].cast("double")).alias("recent"))
+              .filter(F.size("recent") == 24))
+    steps, back = [], lambda n: F.element_at("recent", -n)
+    if latest is None:
+        raise mdl.EmptySplitError("hourly series has no rows")
+    for hour in range(1, hours + 1):
+        rows = feat.with_calendar(series.withColumn("hour_start", ntz(latest + dt.timedelta(hours=hour)))).withColumns({
+            "lag_1h": back(1), "lag_24h": back(24).cast("long"), "rolling_avg_3h": (back(1) + back(2) + back(3)) / 3})
+        scored = checkpointed(mdl.score(model, rows))
+        steps.append(scored.select(*places, *NEXT_HOUR_COLUMNS[1:], "prediction"))
+        series = scored.select(*places, F.concat(F.slice("recent", 2, 23), F.array("prediction")).alias("recent"))
+    return reduce(DataFrame.unionByName, steps)
+
+
+def demand_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 24 hours' demand in every named location, from the stored model and series; stored as a table."""
+    paths = StagePaths(new_run_dir(spark, "demand_forecast_next_day"))
+    run_ingest(spark, *input_paths(data_dir), paths)
+    run_features(spark, paths)
+    run_train(spark, paths)
+    forecasts = forecast_hours(mdl.load_model(paths.model), read_table(spark, paths.hourly, schemas.HOURLY_DEMAND))
+    write_table(forecasts, f"{paths.root}/next_day")
+    return read_table(spark, f"{paths.root}/next_day")
+
+
 ASSEMBLE_FEATURES_SQL = with_ctes(FEATURES_CTE, """
 SELECT location_id, hour_start,
        [CAST(hour_of_day AS DOUBLE), CAST(day_of_week AS DOUBLE), CAST(lag_1h AS DOUBLE),

@@ -17,6 +17,11 @@ from hourcast.sources.tables import conform
 MONTH_FILE = "trips_{year:04d}-{month:02d}.parquet"
 
 
+def is_missing_path(exc: Exception) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
+    return isinstance(exc, AnalysisException) and (exc.getCondition() or "").startswith("PATH_NOT_FOUND")
+
+
 def read_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Every Parquet file matching ``pattern`` as one table (a ``UNION ALL``).
 
@@ -44,6 +49,8 @@ def read_trip_months(spark: SparkSession, folder: str, year: int, months: Iterab
         try:
             raw = spark.read.parquet(path)
         except AnalysisException as exc:
+            if not is_missing_path(exc):
+                raise
             raise FileNotFoundError(f"no trip file for {year:04d}-{m:02d} at {path}") from exc
         frames.append(conform(raw, schemas.TRIPS, schemas.TRIPS_REQUIRED, path))
     if not frames:
@@ -51,6 +58,11 @@ def read_trip_months(spark: SparkSession, folder: str, year: int, months: Iterab
     return reduce(DataFrame.unionByName, frames)
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path))
+
+
 def read_zones_csv(spark: SparkSession, path: str, schema: StructType = schemas.ZONES) -> DataFrame:
     """The zone lookup from a CSV file with a header row.
 
@@ -58,9 +70,35 @@ def read_zones_csv(spark: SparkSession, path: str, schema: StructType = schemas.
     empty unquoted field is NULL) and matched to ``schema`` by header name,
     then cast to the declared types. Extra columns are ignored.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path))
-    return conform(raw, schema, schemas.ZONES_REQUIRED, path)
+    return conform(_read_csv(spark, path), schema, schemas.ZONES_REQUIRED, path)
+
+
+def _renamed(df: DataFrame, names: Iterable[tuple[str, str]]) -> DataFrame:
+    """``df`` with the feed's column names replaced, where the library's own are not there already."""
+    return df.withColumnsRenamed({theirs: ours for theirs, ours in names if theirs in df.columns and ours not in df.columns})
+
+
+def read_feed_trips(spark: SparkSession, path: str, names: Iterable[tuple[str, str]] = ()) -> DataFrame:
+    """Trip records as delivered: one Parquet table, or all that a pattern with ``*`` matches.
+
+    Tables that a pattern matches are read one by one and cast to the declared
+    types, which may differ between them. A missing column that cleaning needs
+    is an error, any other is NULL.
+    """
+    paths = [path]
+    if "*" in path:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        table = F.regexp_replace("path", r"(\.parquet)/[^/]*$", "$1")  # a table may be a folder of files
+        paths = sorted(r[0] for r in listed.filter(F.col("path").endswith(".parquet")).select(table).distinct().collect())
+    if not paths:
+        raise FileNotFoundError(f"no trip files match {path}")
+    return reduce(DataFrame.unionByName, [conform(_renamed(spark.read.parquet(p), names), schemas.TRIPS, schemas.TRIPS_REQUIRED, p) for p in paths])
+
+
+def read_feed_zones(spark: SparkSession, path: str, names: Iterable[tuple[str, str]] = ()) -> DataFrame:
+    """The zone lookup from a CSV file (by its name) or a Parquet table."""
+    raw = _read_csv(spark, path) if path.rstrip("/").lower().endswith(".csv") else spark.read.parquet(path)
+    return conform(_renamed(raw, names), schemas.ZONES, schemas.ZONES_REQUIRED, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -80,7 +118,7 @@ def read_feature_store(spark: SparkSession, path: str,
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not is_missing_path(exc):
             raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name) for f in schema.fields])

@@ -1,32 +1,48 @@
-"""Pass each trip record on once, dropping re-sent copies."""
+"""Pass each trip record on once, dropping re-sent copies.
+
+A re-sent copy equals its original, ``received_ts`` included. Each micro-batch
+is therefore compared with what earlier batches passed on for the same received
+dates, however late or out of order its files land. No state is kept beside the
+table itself, and a replayed batch replaces its own output.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.functions.calendar import wall_clock_instant
-
-
-def dedup_trips(stream: DataFrame, copy_window: str = "1 day") -> DataFrame:
-    """The first record of each ``trip_id``; later copies are dropped.
-
-    A re-sent copy is identical to its original, ``received_ts`` included,
-    and arrives next to it in the feed. The seen ids are kept as state until
-    the ``received_ts`` watermark passes them by ``copy_window``, so state
-    holds about one window of ids instead of every id ever seen.
-    """
-    return (stream.withColumn("_received_at", wall_clock_instant("received_ts"))
-            .withWatermark("_received_at", copy_window)
-            .dropDuplicatesWithinWatermark(["trip_id"])
-            .drop("_received_at"))
-
-
-def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, copy_window: str = "1 day",
-                available_now: bool = True) -> StreamingQuery:
-    """Writes first copies to a Parquet table; seen ids survive a restart in the checkpoint."""
-    writer = (dedup_trips(stream, copy_window).writeStream.format("parquet")
-              .option("path", table_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from hourcast import schemas
+from hourcast.sources.files import is_missing_path
+from hourcast.streaming.feed import each_batch
+
+
+def passed_trips(spark: SparkSession, table_path: str, before_batch: int | None = None,
+                 dates: list | None = None) -> DataFrame:
+    """The trips passed on so far; optionally only by earlier batches and for some received dates."""
+    rows = spark.read.parquet(table_path)
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") < before_batch)
+    if dates is not None:
+        rows = rows.filter(F.col("received_date").isin(dates))
+    return rows.select(*schemas.column_names(schemas.TRIPS))
+
+
+def _writer(table_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["trip_id"]).withColumn("received_date", F.to_date("received_ts"))
+        dates = [r[0] for r in batch.select(F.to_date("received_ts")).distinct().collect()]
+        try:
+            earlier = passed_trips(batch.sparkSession, table_path, batch_id, dates)
+        except Exception as exc:
+            if not is_missing_path(exc):
+                raise
+        else:
+            new = new.join(earlier.select("trip_id"), "trip_id", "left_anti").select(*new.columns)
+        new.write.mode("overwrite").partitionBy("received_date").parquet(f"{table_path}/batch_id={batch_id}")
+    return write
+
+
+def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Writes first copies to a Parquet table, read with :func:`passed_trips`."""
+    return each_batch(stream, _writer(table_path), checkpoint, available_now)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hourcast import schemas
 
@@ -18,6 +21,14 @@ def trip_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.parquet(folder)
 
 
+def each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool = True) -> StreamingQuery:
+    """Starts a query that hands every micro-batch and its id to ``write``, which must replace what it wrote for that id before."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def run_to_end(query) -> None:
     """Waits for a query started with an ``availableNow`` trigger and surfaces its error."""
     query.awaitTermination()

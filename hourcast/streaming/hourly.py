@@ -1,12 +1,9 @@
 """Hourly demand per pickup location, maintained continuously from the feed.
 
-The count per ``(location_id, hour_start)`` lives in the stream's state
-store, checkpointed with the progress. By default no watermark is set, so
-records arriving days late still update their hour; the state holds one row
-per zone-hour (bounded by zones times hours, not by trips). Each micro-batch
-writes the rows it changed into its own folder, replacing that folder if
-the batch is replayed after a failure, so output is exactly once. The
-current table is the latest written value of every key.
+Each micro-batch writes how many trips it brought for each location and hour
+into its own folder, replacing that folder if the batch is replayed after a
+failure. The current table is their sum. So a record counts however late it
+arrives, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -16,51 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.config import DEFAULT, DemandConfig
-from hourcast.functions.calendar import hour_bucket, hour_start, wall_clock_instant, wall_clock_ntz
 from hourcast.operators.cleaning import clean_trips
+from hourcast.operators.demand import hourly_counts
+from hourcast.streaming.feed import each_batch
 
 
-def hourly_counts_stream(stream: DataFrame, cfg: DemandConfig = DEFAULT,
-                         max_lateness: str | None = None) -> DataFrame:
-    """Running trip counts per location and hour.
-
-    Without ``max_lateness`` every hour stays in the state forever, so no
-    record is ever too late. With it (for example ``"30 days"``, longer
-    than any expected delay), hours older than the pickup watermark by that
-    much are dropped from the state, which bounds it on a stream that runs
-    for years; records later than that are no longer counted.
-    """
-    clean = clean_trips(stream, cfg.year)
-    if max_lateness is None:
-        return (clean.groupBy("location_id", hour_start(F.col("pickup_ts")).alias("hour_start"))
-                .agg(F.count(F.lit(1)).alias("demand")))
-    return (clean.withColumn("_picked_up_at", wall_clock_instant("pickup_ts"))
-            .withWatermark("_picked_up_at", max_lateness)
-            .groupBy("location_id", hour_bucket(F.col("_picked_up_at")).alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("demand"))
-            .select("location_id", wall_clock_ntz(F.col("bucket.start")).alias("hour_start"), "demand"))
-
-
-def _batch_writer(updates_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("location_id", "hour_start", "demand")
-         .write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}"))
-    return write
+def write_counts(batch: DataFrame, batch_id: int, out_path: str, cfg: DemandConfig = DEFAULT) -> None:
+    """Stores the batch's clean trips per location and hour."""
+    (hourly_counts(clean_trips(batch, cfg.year)).select("location_id", "hour_start", "demand")
+     .write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}"))
 
 
 def start_hourly_demand(stream: DataFrame, out_path: str, checkpoint: str,
-                        cfg: DemandConfig = DEFAULT, available_now: bool = True,
-                        max_lateness: str | None = None) -> StreamingQuery:
-    writer = (hourly_counts_stream(stream, cfg, max_lateness).writeStream.outputMode("update")
-              .foreachBatch(_batch_writer(f"{out_path}/updates"))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+                        cfg: DemandConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    return each_batch(stream, lambda batch, batch_id: write_counts(batch, batch_id, out_path, cfg), checkpoint, available_now)
 
 
-def current_hourly_demand(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest count of every zone-hour written so far."""
-    updates = spark.read.parquet(f"{out_path}/updates")
-    return (updates.groupBy("location_id", "hour_start")
-            .agg(F.max_by("demand", "batch_id").alias("demand"))
+def current_hourly_demand(spark: SparkSession, out_path: str, last_batch: int | None = None) -> DataFrame:
+    """The count of every zone-hour over all batches, or those up to ``last_batch``."""
+    counts = spark.read.parquet(f"{out_path}/counts")
+    if last_batch is not None:
+        counts = counts.filter(F.col("batch_id") <= last_batch)
+    return (counts.groupBy("location_id", "hour_start").agg(F.sum("demand").alias("demand"))
             .select("hour_start", "location_id", "demand"))

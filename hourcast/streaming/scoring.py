@@ -1,87 +1,60 @@
-"""Score each zone-hour with the saved model once its hour has closed.
+"""Score each zone-hour with the saved model as its trips arrive.
 
-Trips are counted per location and hour; an hour is final once the pickup
-watermark passes its end (records later than ``hour_close`` are left to the
-batch pipeline). Each micro-batch of final hours is joined with the
-recent history of each location (its last 24 rows, kept as a small
-snapshot table per batch), features are computed with the same row rules as
-the batch feature store, complete rows are scored, and predictions and the
-new history snapshot are written under the batch's id, replacing them if
-the batch is replayed.
+A micro-batch adds its trips to the counts per location and hour. An hour whose
+count it changed is scored anew, and so are the location's next 24 rows, whose
+lags and rolling mean look back at it. Features follow the same row rules as
+the batch feature store, so once all trips have arrived, late ones included,
+the latest score of every hour is the one the batch pipeline gives.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.config import DEFAULT, DemandConfig
-from hourcast.functions.calendar import hour_bucket, wall_clock_instant, wall_clock_ntz
 from hourcast.operators import features as feat
 from hourcast.operators import model as mdl
-from hourcast.operators.cleaning import clean_trips
-from hourcast.operators.zones import lookup_stats, zone_names
+from hourcast.operators.zones import require_unique_ids, zone_names
+from hourcast.sources.workspace import checkpointed
+from hourcast.streaming.feed import each_batch
+from hourcast.streaming.hourly import current_hourly_demand, write_counts
 
-HISTORY_ROWS = 24
+LOOK_BACK_ROWS = 24
 SERIES = ["hour_start", "location_id", "borough", "zone", "demand"]
 
 
-def closed_hours(stream: DataFrame, hour_close: str = "1 hour", cfg: DemandConfig = DEFAULT) -> DataFrame:
-    """Final trip counts per location and hour, emitted once per hour."""
-    return (clean_trips(stream, cfg.year)
-            .withColumn("_picked_up_at", wall_clock_instant("pickup_ts"))
-            .withWatermark("_picked_up_at", hour_close)
-            .groupBy(hour_bucket(F.col("_picked_up_at")).alias("bucket"), "location_id")
-            .agg(F.count(F.lit(1)).alias("demand"))
-            .select(wall_clock_ntz(F.col("bucket.start")).alias("hour_start"), "location_id", "demand"))
-
-
-def _latest_history(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    try:
-        hist = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    hist = hist.filter(F.col("batch_id") < before_batch)
-    last = hist.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return hist.filter(F.col("batch_id") == last).select(*SERIES)
-
-
 def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig):
     model = mdl.load_model(model_path)
     names = zone_names(zones)
-    if lookup_stats(zones).rows <= cfg.max_broadcast_rows:
+    if require_unique_ids(zones).rows <= cfg.max_broadcast_rows:
         names = F.broadcast(names)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.join(names, "location_id", "left").select(*SERIES).withColumn("is_new", F.lit(True))
-        hist = _latest_history(spark, f"{out_path}/history", batch_id)
-        series = new if hist is None else hist.withColumn("is_new", F.lit(False)).unionByName(new)
-        series = series.checkpoint(eager=True)
-        rows = feat.drop_incomplete(feat.demand_features(series, keep=("is_new",)))
-        scored = mdl.score(model, rows.filter("is_new").drop("is_new"))
-        scored.write.mode("overwrite").parquet(f"{out_path}/predictions/batch_id={batch_id}")
-        recent = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
-        (series.withColumn("rn", F.row_number().over(recent))
-         .filter(F.col("rn") <= HISTORY_ROWS).select(*SERIES)
-         .write.mode("overwrite").parquet(f"{out_path}/history/batch_id={batch_id}"))
+        write_counts(batch, batch_id, out_path, cfg)
+        touched = spark.read.parquet(f"{out_path}/counts/batch_id={batch_id}").select("location_id", "hour_start", F.lit(True).alias("touched"))
+        series = (current_hourly_demand(spark, out_path, batch_id)
+                  .join(touched.select("location_id").distinct(), "location_id", "left_semi")
+                  .join(touched, ["location_id", "hour_start"], "left")
+                  .join(names, "location_id", "left").select(*SERIES, "touched"))
+        near = Window.partitionBy("location_id").orderBy("hour_start").rowsBetween(-LOOK_BACK_ROWS, 0)
+        series = checkpointed(series.withColumn("changed", F.coalesce(F.max("touched").over(near), F.lit(False))).drop("touched"))
+        rows = feat.drop_incomplete(feat.demand_features(series, keep=("changed",)))
+        (mdl.score(model, rows.filter("changed").drop("changed"))
+         .write.mode("overwrite").parquet(f"{out_path}/predictions/batch_id={batch_id}"))
     return run
 
 
-def start_scoring(stream: DataFrame, zones: DataFrame, model_path: str, out_path: str,
-                  checkpoint: str, cfg: DemandConfig = DEFAULT, hour_close: str = "1 hour",
-                  available_now: bool = True) -> StreamingQuery:
-    writer = (closed_hours(stream, hour_close, cfg).writeStream.outputMode("append")
-              .foreachBatch(_scorer(zones, model_path, out_path, cfg))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_scoring(stream: DataFrame, zones: DataFrame, model_path: str, out_path: str, checkpoint: str,
+                  cfg: DemandConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
+    return each_batch(stream, _scorer(zones, model_path, out_path, cfg), checkpoint, available_now)
 
 
 def scored_hours(spark: SparkSession, out_path: str) -> DataFrame:
-    """Every prediction the scoring stream has written."""
-    return spark.read.parquet(f"{out_path}/predictions").drop("batch_id")
+    """The latest prediction of every zone-hour."""
+    rows = spark.read.parquet(f"{out_path}/predictions")
+    columns = [c for c in rows.columns if c not in ("location_id", "hour_start", "batch_id")]
+    latest = rows.groupBy("location_id", "hour_start").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return latest.select("location_id", "hour_start", "row.*").select(*[c for c in rows.columns if c != "batch_id"])

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourcast import schemas
-from hourcast.streaming import current_hourly_demand, start_clean_ingest, start_dedup, start_hourly_demand, trip_stream
+from hourcast.streaming import current_hourly_demand, passed_trips, start_clean_ingest, start_dedup, start_hourly_demand, trip_stream
 from hourcast.streaming.feed import run_to_end
 from tests.fixtures import zones_df
 
@@ -47,7 +47,7 @@ def test_hourly_demand_counts_late_records_and_survives_restart(spark, scratch):
 
 def test_dedup_passes_each_trip_once_across_restarts(spark, scratch):
     out = _run_twice(spark, scratch, start_dedup)
-    ids = sorted(r["trip_id"] for r in spark.read.parquet(out).collect())
+    ids = sorted(r["trip_id"] for r in passed_trips(spark, out).collect())
     assert ids == [1, 2, 3, 4, 5, 6]
 
 
@@ -60,10 +60,12 @@ def test_clean_ingest_appends_each_clean_record_once(spark, scratch):
     assert rows.filter(F.col("trip_id") == 2).first()["zone"] == "Alpha"
 
 
-def test_bounded_state_keeps_records_within_the_lateness_limit(spark, scratch):
-    out = _run_twice(spark, scratch, lambda s, o, c: start_hourly_demand(s, o, c, max_lateness="30 days"))
-    got = {(r["location_id"], r["hour_start"]): r["demand"] for r in current_hourly_demand(spark, out).collect()}
-    assert got == {(1, D(2019, 3, 1, 8)): 4, (99, D(2019, 3, 1, 9)): 1, (1, D(2019, 3, 11, 9)): 1}
+def test_dedup_passes_records_whose_files_land_out_of_order(spark, scratch):
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    for name, part in (("late", PART_2), ("early", PART_1), ("again", [PART_1[2]])):
+        _land(spark, feed, name, part)
+        run_to_end(start_dedup(trip_stream(spark, feed), out, ckpt))
+    assert sorted(r["trip_id"] for r in passed_trips(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
 
 
 def test_scoring_stream_matches_batch_features_across_restarts(spark, scratch):
@@ -86,17 +88,16 @@ def test_scoring_stream_matches_batch_features_across_restarts(spark, scratch):
     model = mdl.fit_model(batch, DemandConfig(max_iter=2, min_instances_per_node=1))
     mdl.save_model(model, f"{scratch}/model")
 
+    # The feed lands in parts: the later hours first, then earlier ones, then every fifth trip that was held back.
     feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
-    first = [r for r in rows if r[2] < start + dt.timedelta(hours=26)]
-    second = [r for r in rows if r[2] >= start + dt.timedelta(hours=26)]
-    for name, part in (("part-1", first), ("part-2", second)):
+    late = [r for r in rows if r[0] % 5 == 0]
+    second = [r for r in rows if r[0] % 5 and r[2] >= start + dt.timedelta(hours=26)]
+    first = [r for r in rows if r[0] % 5 and r[2] < start + dt.timedelta(hours=26)]
+    for name, part in (("part-1", second), ("part-2", first), ("part-3", late)):
         _land(spark, feed, name, part)
         run_to_end(start_scoring(trip_stream(spark, feed), zones, f"{scratch}/model", out, ckpt))
 
-    cols = ["hour_start", "demand", "lag_1h", "lag_24h", "rolling_avg_3h"]
-    got = {r["hour_start"]: tuple(r[c] for c in cols) for r in scored_hours(spark, out).collect()}
-    want = {r["hour_start"]: tuple(r[c] for c in cols) for r in batch.collect()}
-    assert got, "nothing was scored"
-    assert set(got) <= set(want)
-    assert all(got[h] == want[h] for h in got)
-    assert max(got) >= start + dt.timedelta(hours=27)
+    cols = ["hour_start", "demand", "lag_1h", "lag_24h", "rolling_avg_3h", "prediction"]
+    values = lambda df: {r["hour_start"]: tuple(r[c] for c in cols) for r in df.collect()}
+    want = values(mdl.score(model, batch))
+    assert want and values(scored_hours(spark, out)) == want
