@@ -30,9 +30,11 @@ from hourcast.llm.words import ALPHANUMERIC, WordBlock, blocks, mix
 
 UNDETERMINED = "und"
 #: Labelled texts of each language that the field's weights are fitted to.
-FIT_TEXTS = 250
+FIT_TEXTS = 120
 FIT_STEPS = 40
 CHAIN_WORDS = 64
+#: Words whose texts are labelled together.
+WORDS_HELD = 1_500_000
 #: A word is in the lexicon if it makes up at least this share of the labelled words; so it has at most as many entries as the share's inverse.
 LEXICON_SHARE = 1 / 20_000
 _BUCKETS = 1 << 16
@@ -221,14 +223,27 @@ def _sample(labelled: DataFrame, fit_texts: int) -> pd.DataFrame:
 def predict(texts: pa.Array, field: Field | None) -> tuple[np.ndarray, np.ndarray]:
     """(language, mean probability) of each text."""
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    for block in blocks(texts, ALPHANUMERIC) if field else ():
-        starts = np.searchsorted(block.row, np.arange(block.rows + 1))
-        share = _posteriors(_emissions(block, field), starts, field.transitions)
-        letters = np.concatenate([[0], np.cumsum((block.data >= 97) & (block.data <= 122))])[block.offsets]
-        for i in np.flatnonzero(np.diff(starts)):
-            if letters[i + 1] > letters[i] or any(map(str.isalpha, texts[block.first + int(i)].as_py())):
+    held, words = [], 0
+
+    def label() -> None:
+        """Labels the texts at hand together: a step along their chains then serves many."""
+        first = held[0][0].first
+        lengths = np.concatenate([np.bincount(block.row, minlength=block.rows) for block, _ in held])
+        share = _posteriors(np.concatenate([x for _, x in held]), np.concatenate([[0], np.cumsum(lengths)]), field.transitions)
+        letters = np.concatenate([np.diff(np.concatenate([[0], np.cumsum((block.data >= 97) & (block.data <= 122))])[block.offsets]) for block, _ in held])
+        for i in np.flatnonzero(lengths):
+            if letters[i] or any(map(str.isalpha, texts[first + int(i)].as_py())):
                 best = share[i].argmax()
-                names[block.first + i], scores[block.first + i] = field.languages[best], min(1.0, share[i][best])
+                names[first + i], scores[first + i] = field.languages[best], min(1.0, share[i][best])
+
+    for block in blocks(texts, ALPHANUMERIC) if field else ():
+        held.append((block, _emissions(block, field)))
+        words += len(block.row)
+        if words >= WORDS_HELD:
+            label()
+            held, words = [], 0
+    if held:
+        label()
     return names, scores
 
 
