@@ -217,7 +217,8 @@ def _sample(labelled: DataFrame, fit_texts: int) -> pd.DataFrame:
     last = [F.when(F.col("lang") == name, F.lit(part[-1].place)) for name, part in zip(names, parts)]
     if not last:
         return pd.DataFrame({"text": [], "lang": []})
-    return hashed.filter(F.col("place") <= F.coalesce(*last)).toPandas().drop_duplicates(["place", "lang"]).sort_values(["place", "lang"])
+    one_of_each = hashed.filter(F.col("place") <= F.coalesce(*last)).groupBy("place", "lang").agg(F.min("text").alias("text"))  # however many copies there are
+    return one_of_each.toPandas().sort_values(["place", "lang"])
 
 
 def predict(texts: pa.Array, field: Field | None) -> tuple[np.ndarray, np.ndarray]:

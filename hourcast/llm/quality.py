@@ -143,17 +143,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     Where more texts are labelled than ``fit_texts``, those with the smallest hashes are used.
     """
-    sc = docs.sparkSession.sparkContext
+    sc, kind = docs.sparkSession.sparkContext, docs.schema[id_col].dataType.simpleString()
     vectors = sc.broadcast(word_vectors(docs, text_col))
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([x.tobytes() for x in pool(b.column(1), vectors.value)], pa.binary())], ["label", "pooled"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array([x.tobytes() for x in pool(b.column(2), vectors.value)], pa.binary())], ["id", "label", "pooled"])
 
     chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
               .distinct().orderBy(F.xxhash64(id_col), "label").limit(fit_texts))
     rows = (docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), id_col)  # at most fit_texts short rows
-            .select("label", "text").mapInArrow(pooled, "label int, pooled binary").toPandas().sort_values(["label", "pooled"]))
+            .select(F.col(id_col).alias("id"), "label", "text").mapInArrow(pooled, f"id {kind}, label int, pooled binary")
+            .groupBy("id", "label").agg(F.min("pooled").alias("pooled"))  # one row, however often an id is repeated
+            .toPandas().sort_values(["label", "pooled"]))
     x = np.frombuffer(b"".join(rows.pooled), np.float32).reshape(-1, 2 * DIMENSIONS)
     network = sc.broadcast(fit_network(x, rows.label.to_numpy(float)))
 
@@ -161,6 +163,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for b in batches:
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(network.value.probability(pool(b.column(1), vectors.value)))], ["id", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(scored, f"id {kind}, score double").withColumnRenamed("id", id_col))
