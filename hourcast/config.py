@@ -28,12 +28,11 @@ class DemandConfig:
     sorted by location and hour), so a refit on the same rows gives the same
     model while a larger training set still spreads over more tasks.
 
-    ``min_instances_per_node`` makes every tree leaf hold at least that many
-    training zone-hours. Where zones are sparse most hours see a single
-    trip, and leaves of a handful of rows fit that noise: held-out error then
-    rose above simply predicting the mean demand. A floor of 200 removes
-    that, still lets the trees isolate weekday-by-hour patterns, and is a
-    negligible fraction of the 8,760 zone-hours a busy zone has per year.
+    ``min_leaf_share`` is the least share of the training zone-hours that a
+    tree leaf holds. Where zones are sparse most hours see a single trip, and
+    leaves of a handful of rows fit that noise. As a share it means the same
+    for any number of rows, and a hundredth still lets the trees isolate
+    weekday-by-hour patterns.
     """
 
     year: int = 2019
@@ -45,7 +44,7 @@ class DemandConfig:
     max_iter: int = 50
     max_depth: int = 5
     step_size: float = 0.1
-    min_instances_per_node: int = 200
+    min_leaf_share: float = 0.01
     seed: int = 42
     feed_names: tuple[tuple[str, str], ...] = FEED_NAMES
     fit_partitions: int = 8

@@ -124,7 +124,7 @@ def model_first_split_stump(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The leaf floor is lifted so the split is the unconstrained least-squares one.
     """
-    cfg = DEFAULT.with_(max_iter=1, max_depth=1, min_instances_per_node=1)
+    cfg = DEFAULT.with_(max_iter=1, max_depth=1, min_leaf_share=0.0)
     _, train, _, model = _fitted(spark, data_dir, cfg)
     split = mdl.root_split(model, cfg.feature_columns)
     return mdl.split_summary(train, split)

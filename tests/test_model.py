@@ -91,7 +91,7 @@ def _exact_best_split(rows, cols):
 
 def test_stump_split_is_the_least_squares_split(spark, seasonal):
     _, train, _ = seasonal
-    cfg = DemandConfig(max_iter=1, max_depth=1, min_instances_per_node=1)
+    cfg = DemandConfig(max_iter=1, max_depth=1, min_leaf_share=0.0)
     model = mdl.fit_model(train, cfg)
     split = mdl.root_split(model, cfg.feature_columns)
     got = mdl.split_summary(train, split).first()

@@ -36,10 +36,11 @@ def test_refit_gives_the_same_predictions(spark, sf001):
     assert a == b
 
 
-def test_fit_has_positive_train_r2(spark, sf001, split):
+def test_fit_has_positive_train_r2(spark, sf001, sf0001, split):
     _, train, _ = split
     row = model.fit_demand_model(spark, sf001).first()
     assert row["train_rows"] == train.count() and row["train_r2"] > 0
+    assert model.fit_demand_model(spark, sf0001).first()["train_r2"] > 0  # a few hundred rows
 
 
 def test_saved_model_scores_identically(spark, sf001):

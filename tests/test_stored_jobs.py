@@ -89,7 +89,7 @@ def test_next_day_forecasts_feed_on_each_other(spark, year):
     from hourcast.plans.model import forecast_hours, next_hour_rows
     full, _ = year
     hourly = read_table(spark, full.hourly, schemas.HOURLY_DEMAND)
-    model = mdl.fit_model(read_feature_store(spark, full.features), jobs.DEFAULT.with_(max_iter=2, min_instances_per_node=5))
+    model = mdl.fit_model(read_feature_store(spark, full.features), jobs.DEFAULT.with_(max_iter=2, min_leaf_share=0.0))
     by_place = {}
     for r in forecast_hours(model, hourly).orderBy("hour_start").collect():
         by_place.setdefault(r.location_id, []).append(r)

@@ -85,7 +85,7 @@ def test_scoring_stream_matches_batch_features_across_restarts(spark, scratch):
     zones = zones_df(spark)
     trips = spark.createDataFrame(rows, schemas.TRIPS)
     batch = feat.feature_rows(demand.hourly_demand(clean_trips(trips, 2019), zones))
-    model = mdl.fit_model(batch, DemandConfig(max_iter=2, min_instances_per_node=1))
+    model = mdl.fit_model(batch, DemandConfig(max_iter=2, min_leaf_share=0.0))
     mdl.save_model(model, f"{scratch}/model")
 
     # The feed lands in parts: the later hours first, then earlier ones, then every fifth trip that was held back.
