@@ -31,8 +31,8 @@ class DemandConfig:
     ``min_leaf_share`` is the least share of the training zone-hours that a
     tree leaf holds. Where zones are sparse most hours see a single trip, and
     leaves of a handful of rows fit that noise. As a share it means the same
-    for any number of rows, and a hundredth still lets the trees isolate
-    weekday-by-hour patterns.
+    for any number of rows, and half a percent still lets the trees isolate
+    one hour of one weekday (1/168 of the rows).
     """
 
     year: int = 2019
@@ -44,7 +44,7 @@ class DemandConfig:
     max_iter: int = 50
     max_depth: int = 5
     step_size: float = 0.1
-    min_leaf_share: float = 0.01
+    min_leaf_share: float = 0.005
     seed: int = 42
     feed_names: tuple[tuple[str, str], ...] = FEED_NAMES
     fit_partitions: int = 8
