@@ -15,8 +15,9 @@ Each step moves whole runs of equal pieces, so the plan is a short list of
 places by their number among pieces of the same length; Spark derives those
 numbers from per-task counts, so no task sees all pieces of a length.
 
-Defined results: a null text is an empty one, a single end token; equal texts
-and repeated rows are packed each; an empty table gives no pieces.
+Defined results: a null text is an empty one, a single end token; the names of
+special tokens in a text are ordinary text; equal texts and repeated rows are
+packed each; an empty table gives no pieces.
 """
 
 from __future__ import annotations

@@ -103,7 +103,8 @@ def test_packed_tokens_are_the_tokenizers(spark, docs, texts):
     from tokenizers import Tokenizer
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    odd = [*texts, "a  b   c\n \n d  e \t", " lead", "trail ", "it's  l'été\n\n x"]
+    tokenizer.encode_special_tokens = True  # what a text says is never a control token
+    odd = [*texts, "a <|endoftext|> b<|endoftext|>", "a  b   c\n \n d  e \t", " lead", "trail ", "it's  l'été\n\n x"]
     more = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
     pieces = defaultdict(list)
     for r in packing.pack(more, folder, sequence_tokens=64).orderBy("doc_id", "piece").collect():
