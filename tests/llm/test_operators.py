@@ -148,10 +148,22 @@ def test_likelihood_base_equals_counting(spark, docs, texts):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
-def test_class_probabilities_add_up():
-    share = np.random.default_rng(0).dirichlet(np.ones(language_model.CLASSES))
-    m = language_model.Normalised.of(language_model.new_weights(share))
-    assert np.exp(m.near[7] + m.far[9] - m.total[9, 7]).sum() == pytest.approx(1)
+def test_unit_probabilities_add_up():
+    sizes = [1, 1, 5, 1, 12]
+    n = sum(sizes)
+    shares = language_model.Shares(np.random.default_rng(0).integers(0, 99, n), np.cumsum([0, *sizes]))
+    m = language_model.Model(language_model.new_weights(n, len(sizes)), shares)
+    assert np.exp(m.log_chances(np.full(n, 9), np.full(n, 7), np.arange(n))).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_less_frequent_words_depend_on_the_words_before(spark):
+    # Made-up words: 200 frequent ones, and two with one ending that each follow a word of their own.
+    r = random.Random(4)
+    rows = [" ".join(f"w{r.randrange(200)}x" for _ in range(60)) + ["", " red apple", "", " blue ample"][i % 4] for i in range(600)]
+    training = spark.createDataFrame([(t,) for t in rows], "text string")
+    docs = spark.createDataFrame(list(enumerate(["red apple", "red ample", "blue ample", "blue apple"])), "doc_id long, text string")
+    got = {x.doc_id: x.score for x in language_model.score_texts(docs, training).collect()}
+    assert got[0] > got[1] + 0.5 and got[2] > got[3] + 0.5
 
 
 def test_chat_events_fold_into_what_was_last_said(spark):
