@@ -27,26 +27,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MALE = "Mr|Herr|Monsieur|Señor|Sir|Господин|господин"
-_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Madam|Госпожа|госпожа"
+_MALE = r"Mr|Herrn?|Monsieur|M\.|Señor|Sr|Don|Sir|Lord|Господин|господин"
+_FEMALE = "Mrs|Ms|Miss|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Doctora|Dra|Madam|Lady|Госпожа|госпожа"
+_NEUTRAL = "Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|Maître|Rev|Reverend"
+_TITLES = rf"(?:(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? )++"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 
+#: One more digit of a phone number, after what may stand between two.
+_DIGIT = r"(?:\)?[ \u00A0\u202F./-]?\(?\d)"
+_DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
+
 #: What is looked for, by kind. Where several fit at one place, the first counts.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|xoxb)[-_][A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
+    "phone": r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?:\+1)?[2-9]\d\d[2-9]\d{6}(?!\d)",
+    # Lengths other than 16, each with the first digits of its issuers.
+    "other_card": (r"(?:3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3(?:0[0-5]|[689]\d)\d[ -]?\d{6}[ -]?\d{4}"
+                   r"|6\d{3}(?:\d{15}|(?:[ -]\d{4}){3}[ -]\d{3}))(?!\d)"),
     "card": r"\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?:{_MALE}|{_FEMALE})\.? {_NAME}(?: {_NAME})?",
+    # With a country's code; with a leading 0; Spanish ones, which have neither.
+    "other_phone": (rf"(?:(?:\+|00)[1-9]{_DIGIT}{{8,13}}|(?!{_DATE})\(?0[1-9]{_DIGIT}{{7,10}}"
+                    r"|(?<!\d )(?:[679]\d\d \d{3} \d{3}|[89]\d \d{3} \d\d \d\d|[6-9]\d\d \d\d \d\d \d\d)(?! \d))(?!\d)"),
+    "name": rf"{_TITLES}{_NAME}(?: {_NAME})?",
 }
 
 
 def _pattern(*kinds: str) -> str:
     """One pattern for several kinds. A look at the first character spares most places the longer ones."""
-    begins = {"name": r"(?<!\p{L})(?=[FHMSГг])", **dict.fromkeys(["ip", "phone", "card", "ssn"], r"(?=[\d+(])(?<![\d.])")}
-    return r"(?<![A-Za-z0-9])(?:" + "|".join(begins.get(k, "") + PATTERNS[k] for k in kinds) + ")"
+    number = r"(?=[\d+(])(?<![\d.])"
+    begins = {"name": r"(?<!\p{L})(?=[DFHLMPRSГг])", "other_phone": number + r"(?<!\d[/-])", **dict.fromkeys(["ip", "phone", "other_card", "card", "ssn"], number)}
+    return r"(?<![A-Za-z0-9])(?:" + "|".join(f"{begins.get(k, '')}(?:{PATTERNS[k]})" for k in kinds) + ")"
 
 
 ANY = _pattern(*PATTERNS)
@@ -102,6 +115,18 @@ def _phone(found: Column, key: str) -> Column:
         found, F.lit(r"(\d{3})(\D*)(\d{3})(\D*)(\d{4})$"), F.concat(_padded(p["a"], 3), F.lit("$2"), exchange, F.lit("$4"), _padded(p["b"], 4))))
 
 
+def _with_digits(found: Column, digits: Column) -> Column:
+    """``found`` with other digits, as many as it has, and all else in its place."""
+    return F.array_join(F.zip_with(F.split(found, r"\d", -1), F.split(digits, ""), lambda between, d: F.concat(between, F.coalesce(d, F.lit("")))), "")
+
+
+def _other_phone(found: Column, key: str) -> Column:
+    """The last seven digits are permuted, so a number written with and without its country's code remains one."""
+    digits = F.regexp_replace(found, r"\D", "")
+    return _first(_permute(_pair(F.substring(digits, -7, 3), F.substring(digits, -4, 4)), 1000, 10_000, key, "other phone"), lambda p: _with_digits(
+        found, F.concat(F.regexp_extract(digits, r"^(\d*)\d{7}$", 1), _padded(p["a"], 3), _padded(p["b"], 4))))
+
+
 def _ip(found: Column, key: str) -> Column:
     part = lambda i: F.element_at(F.split(found, r"\."), i).cast("long")
     return _first(_permute(_pair(part(1) * 256 + part(2), part(3) * 256 + part(4)), 65536, 65536, key, "ip"), lambda p: F.concat_ws(
@@ -129,6 +154,17 @@ def _card(found: Column, key: str) -> Column:
         F.concat(F.substring(w, 1, 4), F.lit("$1"), F.substring(w, 5, 4), F.lit("$2"), F.substring(w, 9, 4), F.lit("$3"), F.substring(w, 13, 4)))), 1)
 
 
+def _other_card(found: Column, key: str) -> Column:
+    """The ten digits before the last are permuted; the last moves as the check digit does."""
+    digits = F.regexp_replace(found, r"\D", "")
+    total = lambda ten: _check_sum(F.lpad(ten, 15, "0"))
+    last = F.substring(digits, -1, 1).cast("int") + total(F.substring(digits, -11, 10))
+    ten = _first(_permute(_pair(F.substring(digits, -11, 5), F.substring(digits, -6, 5)), 10**5, 10**5, key, "other card"),
+                 lambda p: F.concat(_padded(p["a"], 5), _padded(p["b"], 5)))
+    return F.element_at(F.transform(F.array(ten), lambda t: _with_digits(
+        found, F.concat(F.regexp_extract(digits, r"^(\d*)\d{11}$", 1), t, F.pmod(last - total(t), F.lit(10)).cast("string")))), 1)
+
+
 def _ssn(found: Column, key: str) -> Column:
     digits = F.replace(found, F.lit("-"), F.lit(""))
     return _first(_permute(_pair(F.substring(digits, 1, 5), F.substring(digits, 6, 4)), 10**5, 10**4, key, "ssn"), lambda p: F.concat(
@@ -145,13 +181,14 @@ def _syllables(digest: Column, n: int, cyrillic: Column) -> Column:
 
 
 def _name(found: Column, key: str) -> Column:
-    words = F.split(found, " ")
-    female, cyrillic = found.rlike(rf"^(?:{_FEMALE})\b"), found.rlike(r"\p{IsCyrillic}")
+    titles = F.regexp_extract(found, f"^{_TITLES}", 0)
+    words = F.split(F.regexp_replace(found, f"^{_TITLES}", ""), " ")
+    female, cyrillic = titles.rlike(rf"(?:^| )(?:{_FEMALE})[. ]"), found.rlike(r"\p{IsCyrillic}")
     gender = F.when(female, "f").otherwise("m")
     ending = F.when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-    given = F.concat(_syllables(_keyed(key, "given", gender, F.lower(F.element_at(words, 2))), 4, cyrillic), ending)
+    given = F.concat(_syllables(_keyed(key, "given", gender, F.lower(F.element_at(words, 1))), 4, cyrillic), ending)
     last = _syllables(_keyed(key, "last", F.lower(F.element_at(words, -1))), 8, cyrillic)
-    return F.concat_ws(" ", F.element_at(words, 1), F.when(F.size(words) > 2, given), last)
+    return F.concat(titles, F.concat_ws(" ", F.when(F.size(words) > 1, given), last))
 
 
 def _secret(found: Column, key: str) -> Column:
@@ -179,7 +216,8 @@ def surrogate(found: Column, key: str) -> Column:
     is_kind = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(found.rlike(f"^{HASHED}$"), _hashed(found, key))
             .when(is_kind("ip"), _ip(found, key)).when(is_kind("phone"), _phone(found, key))
-            .when(is_kind("card"), _card(found, key)).otherwise(_ssn(found, key)))
+            .when(is_kind("other_card"), _other_card(found, key)).when(is_kind("card"), _card(found, key))
+            .when(is_kind("ssn"), _ssn(found, key)).otherwise(_other_phone(found, key)))
 
 
 def collisions(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

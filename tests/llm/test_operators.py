@@ -195,6 +195,24 @@ def test_personal_data_gets_consistent_surrogates(spark):
     assert personal_data.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_personal_data_of_several_countries_is_found(spark):
+    # Made-up people and numbers.
+    private = ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "+49 30 901820", "(030) 901820", "01 23 45 67 89", "06.12.34.56.78", "7435553824", "+17435553824", "612 345 678",
+               "91 234 56 78", "3782 822463 10005", "378282246310005", "30569309025904", "6212 3456 7890 1234 569", "Dr. Weber", "Mme Dupont", "M. Jean Dupont", "Herr Prof. Dr. Weber", "Sra. García"]
+    clean = ["01.02.2003 10:30", "2024-01-15 10:30:00", "1700000000", "1700000000000", "ISBN 9783161484100", "4006381333931", "12 345 678", "1 612 345 678", "1,234,567,890", "0.123456789",
+             "1234567890123456789", "v1.2.3", "Don't Panic", "Prof. 5"]
+    docs = spark.createDataFrame([(i, f"so {x}, then") for i, x in enumerate(private + clean)], "doc_id long, text string")
+    got = [r.text[3:-6] for r in personal_data.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert got[len(private):] == clean
+    for old, new in zip(private, got):
+        assert old != new and not {"Weber", "Dupont", "García", "Jean"} & set(new.split())
+        if old[-1].isdigit():
+            assert [c if not c.isdigit() else "0" for c in old] == [c if not c.isdigit() else "0" for c in new]
+    assert got[0][-9:] == got[1][-9:] == got[2][-9:] and got[7] == got[8][2:]
+    luhn = lambda x: sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(int(c) for c in reversed(x) if c.isdigit())) % 10
+    assert [luhn(x) for x in got[11:15]] == [luhn(x) for x in private[11:15]]
+
+
 def test_numbers_never_share_a_surrogate(spark):
     phones = spark.range(3000).select(F.format_string("+1 (%03d) 555-%04d", (F.col("id") % 10).cast("int"), F.col("id").cast("int")).alias("found"))
     assert phones.select(personal_data.surrogate(F.col("found"), "k").alias("s")).distinct().count() == 3000
