@@ -34,7 +34,7 @@ FIT_TEXTS = 120
 FIT_STEPS = 40
 CHAIN_WORDS = 64
 #: Words whose texts are labelled together.
-WORDS_HELD = 1_500_000
+WORDS_HELD = 500_000
 #: A word is in the lexicon if it makes up at least this share of the labelled words; so it has at most as many entries as the share's inverse.
 LEXICON_SHARE = 1 / 20_000
 _BUCKETS = 1 << 16
@@ -263,7 +263,9 @@ def identify(docs: DataFrame, field: Field | None, id_col: str = "doc_id", text_
 
 
 def keep_determined(docs: DataFrame, field: Field | None, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in some language."""
+    """The rows of ``docs`` whose text is in some language. Without a field, those with a letter."""
+    if field is None:
+        return docs.filter(F.col(text_col).cast("string").rlike(r"\p{L}"))
     shared, at = docs.sparkSession.sparkContext.broadcast(field), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.words import hash_spans, mix, text_blocks
 
 ROWS = 3
-#: Cells in a row of a fingerprint.
+#: Cells in a row of a fingerprint, a power of two.
 WIDTH = 8
 GROWTH = 4
 #: One word in so many ends a piece.
@@ -39,6 +39,8 @@ PIECE_WORDS = 8
 #: Longer pieces are cut at this length.
 PIECE_BYTES = 512
 _WINDOW = 8
+#: Recovering takes a few rounds. Sums that look like a digest by chance can go on for ever; larger sketches tell them apart.
+MOST_ROUNDS = 64
 _CHECK = np.uint64(0xFFFF)
 _OCCURRENCE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,7 +77,8 @@ def digests(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _cells(keys: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
     """The cells of each digest, one in each row of its text's sketch."""
-    return np.stack([(text * ROWS + row) * width + (mix(keys ^ np.uint64(row + 1)) % np.uint64(width)).astype(np.int64) for row in range(ROWS)])
+    h = mix(mix(keys))
+    return np.stack([(text * ROWS + row) * width + (h >> np.uint64(21 * row) & np.uint64(width - 1)).astype(np.int64) for row in range(ROWS)])  # other bits for each row
 
 
 def sketch(keys: np.ndarray, text: np.ndarray, texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +94,7 @@ def peel(count: np.ndarray, total: np.ndarray, texts: int, width: int) -> tuple[
     """(digest, text, 1 or -1) of what a difference of sketches holds, and which texts' differences were recovered wholly."""
     found = []
     changed = np.arange(len(count))
-    while True:
+    for _ in range(MOST_ROUNDS):
         at = changed[np.abs(count[changed]) == 1]
         sign = count[at]
         keys = np.where(sign > 0, total[at], np.uint64(0) - total[at])

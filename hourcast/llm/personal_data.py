@@ -5,12 +5,12 @@ social security numbers, access tokens, and names that follow a form of
 address. Each gets a surrogate of its own kind and format, derived from a key:
 
 * Numbers are permuted among all numbers of their format (a keyed Feistel
-  network over their digits), so two numbers never share a surrogate. A card
-  number that passes its check digit still does.
+  network over their digits), so two numbers never share a surrogate. Only
+  numbers that pass their check digit are taken for cards, and they still do.
 * E-mail addresses, tokens and names are derived from a keyed hash. A name's
-  surrogate keeps its script and the gender its form of address states; first
-  and last names are replaced each by itself, so "Ms Ada Byron" and "Ms Byron"
-  remain one person. Before anything is replaced, all surrogates of this kind
+  surrogate keeps its script and gender. The gender is read from the first name,
+  not from the form of address, and first and last names are replaced each by
+  itself, so "Ms Ada Byron", "Dr Ada Byron" and "Ms Byron" remain one person. Before anything is replaced, all surrogates of this kind
   in the corpus are checked for collisions, and the key is varied until there
   are none.
 
@@ -32,6 +32,13 @@ _FEMALE = "Mrs|Ms|Miss|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|S
 _NEUTRAL = "Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|Maître|Rev|Reverend"
 _TITLES = rf"(?:(?:{_MALE}|{_FEMALE}|{_NEUTRAL})\.? )++"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
+#: Most women's first names end in one of these letters, and most men's don't. The exceptions are frequent names of Europe and America.
+_FEMALE_ENDINGS = "aeàèéhiyая"
+_WOMEN = ("agnes alison ann astrid beatriz carmen carol consuelo doris dolores edith ellen frances gertrud helen ingrid isabel jasmin jennifer joan karen karin "
+          "kathleen lauren margaret marion maribel megan mercedes pilar raquel rocío rosario sharon soledad susan любовь").split()
+_MEN = ("alexandre andré andrea andy anthony antoine bernie claude dave enrique étienne eugene felipe gary george guillaume guy harry henri henry hugh jay jeremy jerry "
+        "jorge josé joseph joshua keith kenneth kyle larry luca luke maurice mike moritz nikita philippe pierre ralph rené ricky roy rudi steve terry timothy tony "
+        "uwe vicente wayne william илья никита").split()
 
 #: One more digit of a phone number, after what may stand between two.
 _DIGIT = r"(?:\)?[ \u00A0\u202F./-]?\(?\d)"
@@ -39,7 +46,7 @@ _DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
 
 #: What is looked for, by kind. Where several fit at one place, the first counts.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|xoxb)[-_][A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?:\+1)?[2-9]\d\d[2-9]\d{6}(?!\d)",
@@ -183,18 +190,19 @@ def _syllables(digest: Column, n: int, cyrillic: Column) -> Column:
 def _name(found: Column, key: str) -> Column:
     titles = F.regexp_extract(found, f"^{_TITLES}", 0)
     words = F.split(F.regexp_replace(found, f"^{_TITLES}", ""), " ")
-    female, cyrillic = titles.rlike(rf"(?:^| )(?:{_FEMALE})[. ]"), found.rlike(r"\p{IsCyrillic}")
-    gender = F.when(female, "f").otherwise("m")
+    first, cyrillic = F.lower(F.element_at(words, 1)), found.rlike(r"\p{IsCyrillic}")
+    female = first.isin(_WOMEN) | ~first.isin(_MEN) & first.rlike(f"[{_FEMALE_ENDINGS}]$")
     ending = F.when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-    given = F.concat(_syllables(_keyed(key, "given", gender, F.lower(F.element_at(words, 1))), 4, cyrillic), ending)
+    given = F.concat(_syllables(_keyed(key, "given", first), 4, cyrillic), ending)
     last = _syllables(_keyed(key, "last", F.lower(F.element_at(words, -1))), 8, cyrillic)
     return F.concat(titles, F.concat_ws(" ", F.when(F.size(words) > 1, given), last))
 
 
 def _secret(found: Column, key: str) -> Column:
     """The same prefix and length, letters in the same case."""
+    token = F.lower(found)
     prefix = F.regexp_extract(found, r"^(AKIA|(?:sk|ghp|xoxb)[-_])?", 0)
-    digits = F.substring(F.concat(_keyed(key, "secret", found), F.repeat(_keyed(key, "more", found), 1 + F.length(found) / 64)),
+    digits = F.substring(F.concat(_keyed(key, "secret", token), F.repeat(_keyed(key, "more", token), 1 + F.length(found) / 64)),
                          F.lit(1), F.length(found) - F.length(prefix))
     return F.concat(prefix, F.when(found == F.upper(found), F.upper(digits)).otherwise(digits))
 
@@ -211,10 +219,19 @@ def _hashed(found: Column, key: str) -> Column:
             .when(found.rlike(f"^{PATTERNS['secret']}$"), _secret(found, key)).otherwise(_name(found, key)))
 
 
+def _is_kind(found: Column, kind: str) -> Column:
+    return found.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def _no_card(found: Column) -> Column:
+    """Whether digits in a card's format fail the check digit, so that they are some other number."""
+    return found.rlike(r"^\d[\d -]{13,}$") & (_is_kind(found, "card") | _is_kind(found, "other_card")) & ~F.call_function("luhn_check", F.regexp_replace(found, "[ -]", ""))
+
+
 def surrogate(found: Column, key: str) -> Column:
     """The replacement of one found entity."""
-    is_kind = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(found.rlike(f"^{HASHED}$"), _hashed(found, key))
+    is_kind = lambda kind: _is_kind(found, kind)
+    return (F.when(found.rlike(f"^{HASHED}$"), _hashed(found, key)).when(_no_card(found), found)
             .when(is_kind("ip"), _ip(found, key)).when(is_kind("phone"), _phone(found, key))
             .when(is_kind("other_card"), _other_card(found, key)).when(is_kind("card"), _card(found, key))
             .when(is_kind("ssn"), _ssn(found, key)).otherwise(_other_phone(found, key)))
@@ -240,6 +257,6 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     woven = F.zip_with(F.split(text, ANY, -1), found, lambda between, entity: F.when(entity.isNull(), between).otherwise(F.concat(between, surrogate(entity, used))))
     columns = {text_col: F.when(F.size(found) > 0, F.array_join(woven, "")).otherwise(text)}
     if count_col:
-        columns[count_col] = F.greatest(F.size(found), F.lit(0))
+        columns[count_col] = F.greatest(F.size(F.filter(found, lambda entity: ~_no_card(entity))), F.lit(0))
     return (docs.withColumn(found_col, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
             .withColumns(columns).drop(found_col))

@@ -8,6 +8,7 @@ come from the operators themselves.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
-    """All documents with personal data replaced. Pass a key of your own: whoever has it can tie surrogates to guesses."""
-    return personal_data.replace_personal_data(_table(spark, data_dir, "documents"), key, count_col="n_replaced")
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced, by a new key unless one is given. Whoever has the key can tie surrogates to guesses."""
+    return personal_data.replace_personal_data(_table(spark, data_dir, "documents"), key or secrets.token_hex(), count_col="n_replaced")

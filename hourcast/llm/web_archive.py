@@ -10,9 +10,9 @@ Reading groups segments by the record they continue, orders them by number,
 checks the total length, undoes the chunks and checks the payload's digest.
 What doesn't add up stops the read with an error.
 
-Archives are written by Spark's text writer, whose line separator is the
+Archives are gzip files from Spark's text writer, whose line separator is the
 blank line that ends each record, so they commit like any table and reach any
-store. Defined results: a null page body is an empty payload; a page id that
+store. Segments also stay compressed on their way to the task that joins them. Defined results: a null page body is an empty payload; a page id that
 repeats is written once; pages without an id are left out; an empty table
 gives an empty archive.
 """
@@ -20,7 +20,9 @@ gives an empty archive.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.storage import one_row_per_id
 
-SEGMENT_BYTES = 32 * 1024
+SEGMENT_BYTES = 2 * 1024
 CHUNK_BYTES = 8 * 1024
 #: Records in a file; with the segment's length this bounds what a reading task holds.
 FILE_RECORDS = 4096
@@ -107,12 +109,12 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
     (pages.join(revisits, "id", "left").select("id", "url", "payload", "refers_to").mapInArrow(run, "value binary")
      .select(F.col("value").cast("string"))  # the same bytes
-     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(path))
 
 
 def _parse(data: bytes) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
-    """(header, its fields, block) of each record of an archive."""
-    at = 0
+    """(header, its fields, block) of each record of a compressed archive."""
+    data, at = gzip.decompress(data), 0
     while at < len(data):
         end = data.index(_END, at)
         head = data[at:end]
@@ -161,14 +163,14 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> D
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for data in b.column(0):
-                yield _rows([(f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"]), int(f["WARC-Segment-Number"]), int(f.get("WARC-Segment-Total-Length", 0)), head, block)
+                yield _rows([(f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"]), int(f["WARC-Segment-Number"]), int(f.get("WARC-Segment-Total-Length", 0)), head, zlib.compress(block, 1))
                              for head, f, block in _parse(data.as_py()) if "WARC-Segment-Number" in f], _SEGMENT)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for origin, total, parts in zip(b.column(0), b.column(1), b.column(2)):
                 numbers, heads, found = zip(*[(p["number"], p["head"], p["block"]) for p in parts.as_py()])
-                block = b"".join(found)
+                block = b"".join(map(zlib.decompress, found))
                 if numbers != tuple(range(1, len(numbers) + 1)) or len(block) != total.as_py():
                     raise ValueError(f"segments of {origin} are missing: {len(block)} of {total} bytes")
                 fields = dict(line.split(": ", 1) for line in heads[0].decode().split("\r\n")[1:])

@@ -213,6 +213,18 @@ def test_personal_data_of_several_countries_is_found(spark):
     assert [luhn(x) for x in got[11:15]] == [luhn(x) for x in private[11:15]]
 
 
+def test_one_person_or_token_has_one_surrogate(spark):
+    # Made-up people, tokens and numbers. The long address once took time that grew with the square of its length.
+    token = "0123456789abcdef" * 2
+    rows = ["Ms. Ada Byron, Dr. Ada Byron, Prof. Ada Byron", f"{token} {token.upper()}", "order 1234567890123456 or 378282246310006", "a@b" + ".x.yy" * 20_000, "Mr. Alan Byron"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.replace_personal_data(docs, "key", count_col="n").collect()}
+    people = [x.split(maxsplit=1)[1] for x in [*got[0].text.split(", "), got[4].text]]
+    assert len(set(people[:3])) == 1 and "Byron" not in got[0].text and people[0].split()[0].endswith("na") and not people[3].split()[0].endswith("na")
+    assert got[1].text.split()[0] == got[1].text.split()[1].lower() != token
+    assert (got[2].text, got[2].n) == (rows[2], 0) and got[3].n == 1
+
+
 def test_numbers_never_share_a_surrogate(spark):
     phones = spark.range(3000).select(F.format_string("+1 (%03d) 555-%04d", (F.col("id") % 10).cast("int"), F.col("id").cast("int")).alias("found"))
     assert phones.select(personal_data.surrogate(F.col("found"), "k").alias("s")).distinct().count() == 3000
@@ -232,6 +244,7 @@ def test_learners_take_odd_and_empty_tables(spark, docs):
     got = {r.doc_id: r.lang_pred for r in languages.identify(docs, field).collect()}
     assert {i for i, x in got.items() if x == "und"} == {63, 64, 65, 66, 67}
     assert languages.keep_determined(docs, field).count() == docs.count() - 5
+    assert languages.keep_determined(docs, None).count() == docs.count() - 5
     assert languages.identify(docs, languages.fit(docs)).filter("lang_pred <> 'und'").count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in quality.score_quality(docs, labels).collect()} == {0.5}
