@@ -8,6 +8,7 @@ stage's result and hands it to the next.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hourcast.llm.storage import stored
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in no language that the model knows: null ones and those without letters."""
+    """Drops documents in no language: null ones and those without letters."""
     return languages.keep_determined(docs, languages.fit(docs.filter(fold(5) != 0)))
 
 
@@ -34,8 +35,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Puts surrogates in the place of personal data. The key comes from the setting ``spark.hourcast.surrogateKey``."""
-    return _recounted(personal_data.replace_personal_data(docs, spark.conf.get("spark.hourcast.surrogateKey", "change me")))
+    """Puts surrogates in the place of personal data.
+
+    The key comes from the setting ``spark.hourcast.surrogateKey``. Without it, each run has a key of its own that is not kept.
+    """
+    return _recounted(personal_data.replace_personal_data(docs, spark.conf.get("spark.hourcast.surrogateKey", None) or secrets.token_hex()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
