@@ -143,7 +143,7 @@ def _lexicon(labelled: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             language = np.array([code[x] for x in b.column(1).to_pylist()], np.int64)
-            for block in blocks(b.column(0), ALPHANUMERIC, 8 << 20):
+            for block in blocks(b.column(0), ALPHANUMERIC, 2 << 20):
                 kind = language[block.first + block.row]
                 for i in np.unique(kind):
                     word, n = np.unique(block.hashes()[kind == i], return_counts=True)
