@@ -32,7 +32,8 @@ class DemandConfig:
     tree leaf holds. Where zones are sparse most hours see a single trip, and
     leaves of a handful of rows fit that noise. As a share it means the same
     for any number of rows, and half a percent still lets the trees isolate
-    one hour of one weekday (1/168 of the rows).
+    one hour of one weekday (1/168 of the rows). ``min_leaf_rows`` is a floor in
+    rows beside it.
     """
 
     year: int = 2019
@@ -45,6 +46,7 @@ class DemandConfig:
     max_depth: int = 5
     step_size: float = 0.1
     min_leaf_share: float = 0.005
+    min_leaf_rows: int = 1
     seed: int = 42
     feed_names: tuple[tuple[str, str], ...] = FEED_NAMES
     fit_partitions: int = 8

@@ -44,7 +44,7 @@ def features_as_array(df: DataFrame, cols, keys=("location_id", "hour_start")) -
 def make_regressor(cfg: DemandConfig) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=cfg.label, predictionCol="prediction",
                         maxIter=cfg.max_iter, maxDepth=cfg.max_depth, stepSize=cfg.step_size,
-                        minWeightFractionPerNode=cfg.min_leaf_share, lossType="squared",
+                        minWeightFractionPerNode=cfg.min_leaf_share, minInstancesPerNode=cfg.min_leaf_rows, lossType="squared",
                         seed=cfg.seed)
 
 

@@ -6,6 +6,7 @@ Stages hand over through stored tables under one run folder::
     clean_trips/ -> features -> hourly_demand/, feature_store/location_id=*/
     hourly_demand/ + one month of clean trips -> append -> more rows in both
     feature_store/ -> train -> model/
+    feature_store/ + model/ -> retrain -> model-*/ and its name in promotions/, if it is better
     feature_store/ + model/ -> score -> predictions/
     predictions/ -> reports -> reports/borough_ranking/, reports/zone_series/
 
@@ -17,7 +18,8 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -44,11 +46,15 @@ from hourcast.plans.common import (
     test_rows,
     with_ctes,
 )
-from hourcast.sources.files import read_feed_trips, read_feed_zones
+from hourcast.sources.files import is_missing_path, read_feed_trips, read_feed_zones
+from hourcast.sources.months import replace_month, write_months
 from hourcast.sources.tables import table_path
 from hourcast.sources.workspace import checkpointed
 
 
+PROMOTIONS = "number long, folder string"
+
+
 @dataclass(frozen=True)
 class StagePaths:
     """Where each stage of one run keeps its output."""
@@ -71,6 +77,10 @@ class StagePaths:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def promotions(self) -> str:
+        return f"{self.root}/promotions"
+
     @property
     def predictions(self) -> str:
         return f"{self.root}/predictions"
@@ -115,11 +125,13 @@ class ScoreReport:
 # --- stages -------------------------------------------------------------------
 
 def run_ingest(spark: SparkSession, trips_path: str, zones_path: str, paths: StagePaths,
-               cfg: DemandConfig = DEFAULT) -> IngestReport:
+               cfg: DemandConfig = DEFAULT, by_month: bool = False) -> IngestReport:
     """Raw feed and lookup to the stored clean-trips table with zone names.
 
     ``trips_path`` may be a pattern of monthly files, ``zones_path`` a CSV file.
-    Stops before writing anything if a zone id repeats in the lookup.
+    Stops before writing anything if a zone id repeats in the lookup. With
+    ``by_month`` here and in :func:`run_features`, single months can be
+    replaced later (:func:`run_redelivered_month`).
     """
     trips = read_feed_trips(spark, trips_path, cfg.feed_names)
     zones = read_feed_zones(spark, zones_path, cfg.feed_names)
@@ -127,12 +139,15 @@ def run_ingest(spark: SparkSession, trips_path: str, zones_path: str, paths: Sta
     raw_rows = trips.count()
     schema = [(f.name, f.dataType.simpleString()) for f in trips.schema.fields]
     named = with_zones(cleaning.clean_trips(trips, cfg.year), zones, cfg.max_broadcast_rows, stats)
-    write_table(named, paths.clean)
+    if by_month:
+        write_months(named, paths.clean, "pickup_ts")
+    else:
+        write_table(named, paths.clean)
     return IngestReport(raw_rows, schema, stats.rows)
 
 
 def run_features(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAULT,
-                 gap_filled: bool = False) -> FeatureReport:
+                 gap_filled: bool = False, by_month: bool = False) -> FeatureReport:
     """Clean trips to the location-partitioned feature store.
 
     The hourly series (one row per zone-hour) is stored first: it is counted
@@ -143,7 +158,10 @@ def run_features(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEF
     row, so lags are true hours.
     """
     clean = read_table(spark, paths.clean, schemas.CLEAN_TRIPS)
-    write_table(hourly_demand_named(clean), paths.hourly)
+    if by_month:
+        write_months(hourly_demand_named(clean), paths.hourly, "hour_start")
+    else:
+        write_table(hourly_demand_named(clean), paths.hourly)
     hourly = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND)
     demand_rows = hourly.count()
     series = fill_hour_gaps(hourly) if gap_filled else hourly
@@ -214,11 +232,72 @@ def run_append_month(spark: SparkSession, paths: StagePaths, new_clean: DataFram
     return AppendReport(f"{year:04d}-{month:02d}", hourly_rows, feature_rows)
 
 
+@dataclass(frozen=True)
+class RedeliveryReport:
+    month: str
+    clean_rows: int
+    changed_locations: int
+
+
+def run_redelivered_month(spark: SparkSession, paths: StagePaths, corrected: DataFrame, year: int, month: int) -> RedeliveryReport:
+    """Replaces one month of a run stored by month with ``corrected`` clean, named trips, and updates the feature store.
+
+    The month's trips and hourly counts are replaced as whole folders. Lags and
+    means after the month, and which rows are a location's first 24, follow the
+    new counts, so each location whose counts changed is rebuilt from its hourly
+    series, and no other. The hourly counts are replaced last: a run that was
+    stopped finds the same changed locations when it is repeated, and a repeated
+    delivery finds none.
+    """
+    start, end = _month_bounds(year, month)
+    within = lambda c: (F.col(c) >= ntz(start)) & (F.col(c) < ntz(end))
+    replace_month(corrected.filter(within("pickup_ts")).select(*schemas.column_names(schemas.CLEAN_TRIPS)), paths.clean, year, month)
+    clean = read_table(spark, paths.clean, schemas.CLEAN_TRIPS).filter(within("pickup_ts"))
+    counts = checkpointed(hourly_demand_named(clean))
+    hourly = read_table(spark, paths.hourly, schemas.HOURLY_DEMAND).select(*counts.columns)
+    before = hourly.filter(within("hour_start"))
+    changed = checkpointed(counts.exceptAll(before).unionByName(before.exceptAll(counts)).select("location_id").distinct())
+    series = hourly.filter(~within("hour_start")).unionByName(counts).join(F.broadcast(changed), "location_id", "left_semi")
+    rows = checkpointed(feat.feature_rows(series.select(*hourly.columns)))
+    (rows.repartition("location_id").sortWithinPartitions("location_id", "hour_start")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("location_id").parquet(paths.features))
+    emptied = read_feature_store(spark, paths.features).join(changed, "location_id", "left_semi").join(rows, "location_id", "left_anti")
+    for gone in emptied.select("location_id").distinct().collect():  # locations left with too few hours for any row
+        rows.limit(0).drop("location_id").write.mode("overwrite").parquet(f"{paths.features}/location_id={gone.location_id}")
+    replace_month(counts, paths.hourly, year, month)
+    return RedeliveryReport(f"{year:04d}-{month:02d}", clean.count(), changed.count())
+
+
 def _split(spark: SparkSession, paths: StagePaths, cfg: DemandConfig):
     store = read_feature_store(spark, paths.features)
     return feat.split_by_time(store, cfg.cutoff)
 
 
+def _last_promotion(spark: SparkSession, paths: StagePaths) -> Row | None:
+    try:
+        return spark.read.schema(PROMOTIONS).parquet(paths.promotions).orderBy(F.desc("number")).first()
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        return None
+
+
+def current_model_path(spark: SparkSession, paths: StagePaths) -> str:
+    """The folder of the model in use: the one promoted last, or else the one that training saved."""
+    last = _last_promotion(spark, paths)
+    return f"{paths.root}/{last.folder}" if last else paths.model
+
+
+def promote_model(spark: SparkSession, paths: StagePaths, folder: str) -> None:
+    """Makes the model saved in ``folder`` of the run the one in use.
+
+    This adds one row to a table, so a stop leaves either the earlier model
+    in use or the new one, and both stay whole.
+    """
+    last = _last_promotion(spark, paths)
+    spark.createDataFrame([(last.number + 1 if last else 1, folder)], PROMOTIONS).coalesce(1).write.mode("append").parquet(paths.promotions)
+
+
 def run_train(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAULT) -> TrainReport:
     """Fits the model on rows before the cutoff, saves it, measures rows after it.
 
@@ -231,6 +310,8 @@ def run_train(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAUL
     mdl.require_rows(test, "test split")
     model = mdl.fit_model(train, cfg, train_rows)
     mdl.save_model(model, paths.model, overwrite=True)
+    if current_model_path(spark, paths) != paths.model:
+        promote_model(spark, paths, "model")
     m = evaluation.regression_metrics(mdl.score(model, test)).first()
     return TrainReport(train_rows, int(m["row_count"]), m["rmse"], m["r2"])
 
@@ -241,7 +322,7 @@ def run_score(spark: SparkSession, paths: StagePaths, cfg: DemandConfig = DEFAUL
 
     With no rows to score it fails and leaves earlier predictions as they are.
     """
-    model = mdl.load_model(paths.model)
+    model = mdl.load_model(current_model_path(spark, paths))
     rows = feat.since(read_feature_store(spark, paths.features), cfg.cutoff)
     mdl.require_rows(rows, "scoring period")
     write_predictions(mdl.score(model, rows), paths.predictions)

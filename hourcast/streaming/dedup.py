@@ -11,16 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hourcast import schemas
 from hourcast.sources.files import is_missing_path
 from hourcast.streaming.feed import each_batch
 
 
+_TABLE = StructType([*schemas.TRIPS.fields, StructField("batch_id", LongType()), StructField("received_date", DateType())])
+
+
 def passed_trips(spark: SparkSession, table_path: str, before_batch: int | None = None,
                  dates: list | None = None) -> DataFrame:
     """The trips passed on so far; optionally only by earlier batches and for some received dates."""
-    rows = spark.read.parquet(table_path)
+    rows = spark.read.schema(_TABLE).parquet(table_path)  # a batch without rows has no files to tell the columns
     if before_batch is not None:
         rows = rows.filter(F.col("batch_id") < before_batch)
     if dates is not None:
