@@ -5,9 +5,10 @@ piece that holds the rest. What remains is bin packing of lengths below the
 sequence length, of which there are few distinct ones however many texts there
 are. The plan is therefore made over counts by length:
 
-1. Martello-Toth reduction: for the longest open length, find a small set
-   (one, two or three lengths) that dominates every other way to fill its
-   sequence, fix it for good, and shrink the counts.
+1. Martello-Toth reduction: for each open length, longest first, find a small
+   set (one, two or three lengths) that dominates every other way to fill its
+   sequence, fix it for good, and shrink the counts. A length without such a
+   set waits until others have shrunk; passes go on until one fixes nothing.
 2. Best fit, longest first, for what no set provably dominates.
 
 Each step moves whole runs of equal pieces, so the plan is a short list of
@@ -15,8 +16,8 @@ Each step moves whole runs of equal pieces, so the plan is a short list of
 places by their number among pieces of the same length; Spark derives those
 numbers from per-task counts, so no task sees all pieces of a length.
 
-Defined results: a null text is an empty one, a single end token; the names of
-special tokens in a text are ordinary text; equal texts and repeated rows are
+Defined results: a null text is an empty one, a single end token; the name of a
+special token in a text is that token, as the tokenizer has it; equal texts and repeated rows are
 packed each; an empty table gives no pieces.
 """
 
@@ -41,6 +42,8 @@ from hourcast.sources.workspace import work_root
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+#: Its id follows those of the vocabulary.
+SPECIAL_TOKEN = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Words whose ids a task keeps at hand; beyond that it starts afresh.
 _WORDS_KEPT = 400_000
@@ -53,14 +56,15 @@ class TokenBytes(dict):
 
     The tokenizer never joins what stands before a space to the space, except
     where that space is inside a run of white space; a text with such a run is
-    encoded whole.
+    encoded whole, and so is one with the name of a special token.
     """
 
     def __init__(self, tokenizer_dir: str):
         import tiktoken
         with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = {SPECIAL_TOKEN: len(ranks)}
+        self.encoder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def __missing__(self, word: str) -> bytes | None:
         """Ids of a space and the word; none if the word begins in white space or is empty."""
@@ -74,6 +78,8 @@ class TokenBytes(dict):
         return array("I", self.encoder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        if SPECIAL_TOKEN in text:
+            return array("I", self.encoder.encode(text, allowed_special="all")).tobytes()
         first, *rest = text.split(" ")
         try:
             return self.whole(first) + b"".join(map(self.__getitem__, rest))
@@ -125,6 +131,11 @@ class _Counts:
             del self.left[length]
             self.lengths.pop(bisect_left(self.lengths, length))
 
+    def give_back(self, length: int) -> None:
+        if length not in self.left:
+            insort(self.lengths, length)
+        self.left[length] = self.left.get(length, 0) + 1
+
     def most(self, room: int) -> int | None:
         """The largest open length that fits."""
         i = bisect_left(self.lengths, room + 1)
@@ -139,8 +150,8 @@ class _Counts:
         return math.inf if n else total
 
 
-def dominating_set(counts: _Counts, capacity: int) -> tuple[int, ...] | None:
-    """Lengths that fill the longest piece's sequence at least as well as any other choice, if that can be proven.
+def dominating_set(counts: _Counts, capacity: int, length: int) -> tuple[int, ...] | None:
+    """Lengths that fill the sequence of a piece at least as well as any other choice, if that can be proven.
 
     Alone, if nothing fits beside it. With the largest piece that fits, if
     that fills the sequence or if no two pieces fit. With two pieces that fill
@@ -148,26 +159,20 @@ def dominating_set(counts: _Counts, capacity: int) -> tuple[int, ...] | None:
     pair has a smaller half above the smaller one: any choice can then be
     exchanged for these, piece by piece.
     """
-    longest = counts.lengths[-1]
-    counts.left[longest] -= 1  # what stands beside it is chosen from the others
-    hidden = not counts.left[longest]
-    if hidden:
-        counts.lengths.pop()
+    counts.take(length, 1)  # what stands beside it is chosen from the others
     try:
-        room = capacity - longest
+        room = capacity - length
         mate = counts.most(room)
         if mate is None:
-            return (longest,)
+            return (length,)
         if mate == room or counts.smallest(2) > room:
-            return longest, mate
+            return length, mate
         other = room - mate
         if (counts.left.get(other, 0) > (other == mate) and counts.smallest(3) > room and counts.most(room // 2) <= other):
-            return longest, mate, other
+            return length, mate, other
         return None
     finally:
-        if hidden:
-            counts.lengths.append(longest)
-        counts.left[longest] += 1
+        counts.give_back(length)
 
 
 def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
@@ -182,13 +187,18 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[
         used[length] += n
         open_.take(length, n)
 
-    while open_.lengths and (chosen := dominating_set(open_, capacity)):
-        n = min(open_.left[x] // chosen.count(x) for x in chosen)
-        offset = 0
-        for x in chosen:
-            put(x, n, sequences, offset)
-            offset += x
-        sequences += n
+    fixed = True
+    while fixed:
+        fixed = False
+        for length in open_.lengths[::-1]:
+            while length in open_.left and (chosen := dominating_set(open_, capacity, length)):
+                n = min(open_.left[x] // chosen.count(x) for x in chosen)
+                offset = 0
+                for x in chosen:
+                    put(x, n, sequences, offset)
+                    offset += x
+                sequences += n
+                fixed = True
 
     rooms: dict[int, list[tuple[int, int]]] = defaultdict(list)  # by room left: runs of sequences (first, how many)
     sizes: list[int] = []

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -99,16 +99,40 @@ def test_every_piece_has_one_place(seed):
         assert [o for o, _ in row] == [sum(x for _, x in row[:i]) for i in range(len(row))] and sum(x for _, x in row) <= capacity
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_reduction_keeps_the_fewest_sequences(seed):
+    r = random.Random(seed)
+    lengths = sorted(r.choices(range(1, 21), k=9), reverse=True)
+
+    def fewest(i: int, rooms: tuple[int, ...]) -> int:
+        if i == len(lengths):
+            return len(rooms)
+        tries = {tuple(sorted([*rooms[:k], room - lengths[i], *rooms[k + 1:]])) for k, room in enumerate(rooms) if room >= lengths[i]}
+        return min(fewest(i + 1, t) for t in [*tries, tuple(sorted([*rooms, 20 - lengths[i]]))])
+
+    counts, best = packing._Counts(Counter(lengths)), fewest(0, ())
+    sequences, fixed = 0, True
+    while fixed:  # only the sets that are proven to dominate
+        fixed = next((s for x in counts.lengths[::-1] if (s := packing.dominating_set(counts, 20, x))), None)
+        for x in fixed or ():
+            counts.take(x, 1)
+        sequences += bool(fixed)
+    lengths = sorted(Counter(counts.left).elements(), reverse=True)
+    assert sequences + fewest(0, ()) == best
+
+
 def test_packed_tokens_are_the_tokenizers(spark, docs, texts):
     from tokenizers import Tokenizer
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True  # what a text says is never a control token
     odd = [*texts, "a <|endoftext|> b<|endoftext|>", "a  b   c\n \n d  e \t", " lead", "trail ", "it's  l'été\n\n x"]
     more = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
-    pieces = defaultdict(list)
+    pieces, places = defaultdict(list), defaultdict(list)
     for r in packing.pack(more, folder, sequence_tokens=64).orderBy("doc_id", "piece").collect():
         pieces[r.doc_id].append(r)
+        places[r.sequence_id].append((r.offset, r.length))
+    for row in map(sorted, places.values()):
+        assert [at for at, _ in row] == [sum(n for _, n in row[:i]) for i in range(len(row))] and sum(n for _, n in row) <= 64
     for i, text in enumerate(odd):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert sum(p.length for p in pieces[i]) == len(ids)
