@@ -51,6 +51,14 @@ def test_dedup_passes_each_trip_once_across_restarts(spark, scratch):
     assert ids == [1, 2, 3, 4, 5, 6]
 
 
+def test_dedup_goes_on_after_a_file_without_rows(spark, scratch):
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    for name, rows in (("part-0", []), ("part-1", PART_1), ("part-2", PART_2)):
+        _land(spark, feed, name, rows)
+        run_to_end(start_dedup(trip_stream(spark, feed), out, ckpt))
+    assert sorted(r.trip_id for r in passed_trips(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_clean_ingest_appends_each_clean_record_once(spark, scratch):
     zones = zones_df(spark)
     out = _run_twice(spark, scratch, lambda s, o, c: start_clean_ingest(s, zones, o, c))
