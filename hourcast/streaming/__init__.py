@@ -8,12 +8,13 @@ repeating records.
 
 from hourcast.streaming.feed import trip_stream
 from hourcast.streaming.dedup import passed_trips, start_dedup
-from hourcast.streaming.hourly import current_hourly_demand, start_hourly_demand
+from hourcast.streaming.hourly import current_hourly_demand, merge_counts, start_hourly_demand
 from hourcast.streaming.ingest import start_clean_ingest
 from hourcast.streaming.scoring import start_scoring, scored_hours
 
 __all__ = [
     "current_hourly_demand",
+    "merge_counts",
     "passed_trips",
     "scored_hours",
     "start_clean_ingest",

@@ -18,14 +18,22 @@ from hourcast.operators import features as feat
 from hourcast.operators import model as mdl
 from hourcast.operators.zones import require_unique_ids, zone_names
 from hourcast.sources.workspace import checkpointed
+from hourcast.streaming.batches import MERGE_EVERY, merge_batches, read_batch, read_batches, write_batch
 from hourcast.streaming.feed import each_batch
-from hourcast.streaming.hourly import current_hourly_demand, write_counts
+from hourcast.streaming.hourly import current_hourly_demand, merge_counts, write_counts
 
 LOOK_BACK_ROWS = 24
 SERIES = ["hour_start", "location_id", "borough", "zone", "demand"]
 
 
-def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig):
+def _latest(scores: DataFrame) -> DataFrame:
+    """The last batch's row of every zone-hour."""
+    columns = [c for c in scores.columns if c not in ("location_id", "hour_start")]
+    latest = scores.groupBy("location_id", "hour_start").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
+    return latest.select("location_id", "hour_start", "row.*").select(*scores.columns)
+
+
+def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig, merge_every: int):
     model = mdl.load_model(model_path)
     names = zone_names(zones)
     if require_unique_ids(zones).rows <= cfg.max_broadcast_rows:
@@ -34,7 +42,7 @@ def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig)
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_counts(batch, batch_id, out_path, cfg)
-        touched = spark.read.parquet(f"{out_path}/counts/batch_id={batch_id}").select("location_id", "hour_start", F.lit(True).alias("touched"))
+        touched = read_batch(spark, f"{out_path}/counts", batch_id).select("location_id", "hour_start", F.lit(True).alias("touched"))
         series = (current_hourly_demand(spark, out_path, batch_id)
                   .join(touched.select("location_id").distinct(), "location_id", "left_semi")
                   .join(touched, ["location_id", "hour_start"], "left")
@@ -42,19 +50,18 @@ def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig)
         near = Window.partitionBy("location_id").orderBy("hour_start").rowsBetween(-LOOK_BACK_ROWS, 0)
         series = checkpointed(series.withColumn("changed", F.coalesce(F.max("touched").over(near), F.lit(False))).drop("touched"))
         rows = feat.drop_incomplete(feat.demand_features(series, keep=("changed",)))
-        (mdl.score(model, rows.filter("changed").drop("changed"))
-         .write.mode("overwrite").parquet(f"{out_path}/predictions/batch_id={batch_id}"))
+        write_batch(mdl.score(model, rows.filter("changed").drop("changed")), f"{out_path}/predictions", batch_id)
+        merge_counts(spark, out_path, merge_every)
+        merge_batches(spark, f"{out_path}/predictions", _latest, merge_every)
     return run
 
 
 def start_scoring(stream: DataFrame, zones: DataFrame, model_path: str, out_path: str, checkpoint: str,
-                  cfg: DemandConfig = DEFAULT, available_now: bool = True) -> StreamingQuery:
-    return each_batch(stream, _scorer(zones, model_path, out_path, cfg), checkpoint, available_now)
+                  cfg: DemandConfig = DEFAULT, available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Scores hours as their trips arrive, and merges stored counts and scores after every ``merge_every`` batches."""
+    return each_batch(stream, _scorer(zones, model_path, out_path, cfg, merge_every), checkpoint, available_now)
 
 
 def scored_hours(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest prediction of every zone-hour."""
-    rows = spark.read.parquet(f"{out_path}/predictions")
-    columns = [c for c in rows.columns if c not in ("location_id", "hour_start", "batch_id")]
-    latest = rows.groupBy("location_id", "hour_start").agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
-    return latest.select("location_id", "hour_start", "row.*").select(*[c for c in rows.columns if c != "batch_id"])
+    return _latest(read_batches(spark, f"{out_path}/predictions")).drop("batch_id")

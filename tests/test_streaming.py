@@ -1,9 +1,12 @@
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourcast import schemas
 from hourcast.streaming import current_hourly_demand, passed_trips, start_clean_ingest, start_dedup, start_hourly_demand, trip_stream
+from hourcast.streaming import batches, merge_counts
 from hourcast.streaming.feed import run_to_end
 from tests.fixtures import zones_df
 
@@ -103,9 +106,64 @@ def test_scoring_stream_matches_batch_features_across_restarts(spark, scratch):
     first = [r for r in rows if r[0] % 5 and r[2] < start + dt.timedelta(hours=26)]
     for name, part in (("part-1", second), ("part-2", first), ("part-3", late)):
         _land(spark, feed, name, part)
-        run_to_end(start_scoring(trip_stream(spark, feed), zones, f"{scratch}/model", out, ckpt))
+        run_to_end(start_scoring(trip_stream(spark, feed), zones, f"{scratch}/model", out, ckpt, merge_every=2))
 
     cols = ["hour_start", "demand", "lag_1h", "lag_24h", "rolling_avg_3h", "prediction"]
     values = lambda df: {r["hour_start"]: tuple(r[c] for c in cols) for r in df.collect()}
     want = values(mdl.score(model, batch))
     assert want and values(scored_hours(spark, out)) == want
+
+
+def _demand(df):
+    return {(r.location_id, r.hour_start): r.demand for r in df.collect()}
+
+
+def test_merged_counts_stay_the_same_for_every_reader(spark, scratch):
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    want, readers, stored = {}, [], []
+    for n in range(14):  # made-up feed: one trip in each batch, in one of three hours
+        hour = D(2019, 3, 1, n % 3)
+        _land(spark, feed, f"part-{n:02d}", [_trip(n, hour, hour)])
+        run_to_end(start_hourly_demand(trip_stream(spark, feed), out, ckpt, merge_every=2))
+        want[1, hour] = want.get((1, hour), 0) + 1
+        readers.append((current_hourly_demand(spark, out), dict(want)))  # planned now, run up to two merges later
+        assert _demand(current_hourly_demand(spark, out)) == want
+        if n >= 3:
+            late, then = readers[n - 3]
+            assert _demand(late) == then
+        stored.append(len(os.listdir(f"{out}/counts")) + len(os.listdir(f"{out}/counts_merged")) if n else 0)
+    assert max(stored[-4:]) <= max(stored[:8])
+    assert not merge_counts(spark, out)
+
+
+def test_a_stopped_merge_and_a_replayed_batch_change_nothing(spark, scratch):
+    path = f"{scratch}/counts"
+    rows = lambda n: spark.createDataFrame([(1, D(2019, 3, 1), n)], "location_id int, hour_start timestamp_ntz, demand long")
+    for n in range(3):
+        batches.write_batch(rows(n + 1), path, n)
+
+    def broken(counts):
+        return counts.withColumn("demand", F.raise_error(F.lit("stopped for this test")).cast("long"))
+
+    with pytest.raises(Exception, match="stopped for this test"):
+        batches.merge_batches(spark, path, broken)
+    os.makedirs(f"{path}_merged/through=1", exist_ok=True)  # what a killed writer leaves: a folder without a mark
+    assert _demand(current_hourly_demand(spark, scratch)) == {(1, D(2019, 3, 1)): 6}
+    assert merge_counts(spark, scratch)
+    batches.write_batch(rows(3), path, 2)
+    assert _demand(current_hourly_demand(spark, scratch)) == {(1, D(2019, 3, 1)): 6}
+    batches.write_batch(rows(4), path, 3)
+    assert _demand(current_hourly_demand(spark, scratch)) == {(1, D(2019, 3, 1)): 10}
+    with pytest.raises(ValueError, match="merged"):
+        current_hourly_demand(spark, scratch, 1)
+
+
+def test_folders_of_other_processes_are_named_but_not_removed(spark, scratch, monkeypatch):
+    path = f"{scratch}/counts"
+    for n in range(4):
+        batches.write_batch(spark.createDataFrame([(1, D(2019, 3, 1), 1)], "location_id int, hour_start timestamp_ntz, demand long"), path, n)
+        monkeypatch.setattr(batches, "_written", set())
+        merge_counts(spark, scratch)
+    unused = batches.unused_folders(spark, path)
+    assert f"{path}/batch_id=0" in unused and all(os.path.isdir(f) for f in unused)
+    assert f"{path}/batch_id=3" not in unused and _demand(current_hourly_demand(spark, scratch)) == {(1, D(2019, 3, 1)): 4}
