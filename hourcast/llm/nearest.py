@@ -9,10 +9,11 @@ The kth score travels: every query first searches one shard, then carries what
 it found there to all others. Ties go to the smaller id, so a node is only
 passed over if its bound is strictly lower.
 
-Vectors are compared in whole numbers, floor(``SCALE`` * x). Defined results:
+Vectors are compared in whole numbers, floor(``SCALE`` * x), whose inner products must fit 64 bits. Defined results:
 a vector that is null or holds a null or a non-finite component takes no part;
 vectors of different lengths are not compared; a query never finds rows of its
-own id; a query with fewer candidates than k returns them all.
+own id; a query with fewer candidates than k returns them all. Rows that repeat
+an id count once, as queries and as candidates.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.llm.storage import one_row_per_id
 from hourcast.sources.workspace import work_root
 
 SCALE = 256
 SHARD_ROWS = 16_384
 LEAF_ROWS = 512
-QUERY_BLOCK = 4_096
+QUERY_BLOCK = 16_384  # as many as a shard's rows, so that neither side is copied much more often than the other
+ANY_SCORE = -2**63
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -59,9 +62,9 @@ class KDTree:
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
 
-def search(tree: KDTree, ids: np.ndarray, query: np.ndarray, own_id: int, bound: np.ndarray, k: int, kth: float) -> tuple[np.ndarray, np.ndarray]:
+def search(tree: KDTree, ids: np.ndarray, query: np.ndarray, own_id: int, bound: np.ndarray, k: int, kth: int) -> tuple[np.ndarray, np.ndarray]:
     """(ids, scores) of the query's best rows in one tree, k at most, that reach ``kth``."""
-    best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+    best_ids, best = np.zeros(0, np.int64), np.zeros(0, tree.points.dtype)
     queue = [(-bound[0], 0)]
     while queue and -queue[0][0] >= kth:
         part = tree.parts[heapq.heappop(queue)[1]]
@@ -93,14 +96,14 @@ def _search_shard(k: int):
             for i, (own, kth) in enumerate(zip(queries.id, queries.kth)):
                 if i % 256 == 0:
                     bound = tree.bounds(asked[i:i + 256])
-                near, score = search(tree, ids, asked[i], own, bound[i % 256], k, -np.inf if pd.isna(kth) else kth)
+                near, score = search(tree, ids, asked[i], own, bound[i % 256], k, kth)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": near, "score": score.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
     return run
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-          scale: int = SCALE, shard_rows: int = SHARD_ROWS) -> DataFrame:
+          scale: int = SCALE, shard_rows: int = SHARD_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's k best rows. ``queries`` has the same columns as ``vectors``."""
     work_root(vectors.sparkSession)
 
@@ -110,22 +113,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
         return (df.filter(F.col(id_col).isNotNull() & fine)
                 .select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("double")).alias("vector"), F.size(x).alias("size")))
 
-    points = whole(vectors)
+    def once(df: DataFrame) -> DataFrame:
+        rows = whole(df)
+        return one_row_per_id(rows, rows.select("id"), "id")
+
+    points, asked = once(vectors), once(queries)
     shards = -(-points.count() // shard_rows) or 1
-    points = points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    asked = whole(queries)
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
-    every_block = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    home = F.pmod(F.xxhash64("id"), F.lit(shards))
+    points = points.withColumn("shard", home)
+    n_asked = asked.count()
     keys = ["shard", "block", "size"]
 
-    def searched(some: DataFrame) -> DataFrame:
-        return every_block.groupBy(*keys).cogroup(some.groupBy(*keys)).applyInPandas(_search_shard(k), FOUND)
-
-    home = F.pmod(F.xxhash64("id"), F.lit(shards))
-    first = searched(asked.withColumns({"shard": home, "kth": F.lit(None).cast("double")})).checkpoint()
-    kth = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("kth"))
-    others = (asked.join(kth, "id", "left").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).filter(F.col("shard") != home))
-    found = first if shards == 1 else first.unionByName(searched(others))
+    def searched(some: DataFrame, blocks: int) -> DataFrame:
+        """What each query finds in its ``shard``. Every block of queries gets its own copy of the shard."""
+        copies = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        some = some.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
+        return copies.groupBy(*keys).cogroup(some.groupBy(*keys)).applyInPandas(_search_shard(k), FOUND)
+
+    any_score = F.lit(ANY_SCORE).cast("long")
+    first = searched(asked.withColumns({"shard": home, "kth": any_score}), -(-n_asked // (shards * query_block)) or 1).checkpoint()
+    kth = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+    others = (asked.join(kth, "id", "left").withColumns({"kth": F.coalesce("kth", any_score), "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
+              .filter(F.col("shard") != home))
+    found = first if shards == 1 else first.unionByName(searched(others, -(-n_asked // query_block) or 1))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

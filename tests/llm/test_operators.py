@@ -153,6 +153,16 @@ def test_search_equals_brute_force(spark):
         assert got[q] == [(i, score[i]) for i in np.lexsort((np.arange(300), -score)) if i != q][:5]
 
 
+def test_search_counts_repeated_ids_once_and_keeps_large_scores_whole(spark):
+    # Whole-number vectors (2**29, i): scores differ by one, far above the whole numbers that floats can hold.
+    rows = [(i, [2.0**21, i / 256]) for i in range(40)] + [(50, [2.0**21, 1 / 256])]
+    vectors = spark.createDataFrame([*rows, *rows[30:], rows[-1]], "vec_id long, embedding array<double>")
+    for shard_rows, query_block in ((100, 100), (9, 1)):
+        got = nearest.top_k(vectors, vectors.filter("vec_id >= 39"), shard_rows=shard_rows, query_block=query_block).orderBy("query_id", "rank").collect()
+        assert [(r.rank, r.vec_id, r.score) for r in got if r.query_id == 50] == [(n + 1, 39 - n, 2**58 + 39 - n) for n in range(5)]
+        assert [(r.rank, r.vec_id) for r in got if r.query_id == 39] == [(1, 38), (2, 37), (3, 36), (4, 35), (5, 34)]
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     bodies = ["<p>é</p>" * 9000, None, "", "a\r\n\r\nb", "same", "same", "same", "x" * 20000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://e.org/{i}", b, "x") for i, b in enumerate(bodies)], "page_id long, url string, html string, type string")
