@@ -219,29 +219,38 @@ def job_score_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_next_hour(mdl.load_model(paths.model), stored_hourly)
 
 
+def forecast_steps(model, series: DataFrame, hours: int) -> DataFrame:
+    """Forecasts for ``hours`` hours in a row, from each row's ``hour_start`` on.
+
+    ``recent`` holds the row's last 24 values, oldest first. Each forecast
+    becomes the newest of them, which the next hour's lags and mean look back
+    at. Other columns are kept.
+    """
+    places = [c for c in series.columns if c not in ("hour_start", "recent")]
+    steps, back = [], lambda n: F.element_at("recent", -n)
+    for _ in range(hours):
+        rows = feat.with_calendar(series).withColumns({
+            "lag_1h": back(1), "lag_24h": back(24).cast("long"), "rolling_avg_3h": (back(1) + back(2) + back(3)) / 3})
+        scored = checkpointed(mdl.score(model, rows))
+        steps.append(scored.select(*places, *NEXT_HOUR_COLUMNS[1:], "prediction"))
+        series = scored.select(*places, (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
+                               F.concat(F.slice("recent", 2, 23), F.array("prediction")).alias("recent"))
+    return reduce(DataFrame.unionByName, steps)
+
+
 def forecast_hours(model, hourly_rows: DataFrame, hours: int = 24) -> DataFrame:
     """Forecasts for the ``hours`` after the latest one of any location, for each named location with 24 rows or more.
 
-    Each forecast becomes the location's newest value, which the next hour's
-    lags and mean look back at. Only the last 24 values of each location are
-    carried along, so a step's work follows the number of locations.
+    Only the last 24 values of each location are carried along, so a step's work follows the number of locations.
     """
     latest = hourly_rows.agg(F.max("hour_start")).first()[0]
+    if latest is None:
+        raise mdl.EmptySplitError("hourly series has no rows")
     newest = Window.partitionBy("location_id").orderBy(F.desc("hour_start"))
-    places = ["location_id", "borough", "zone"]
     series = (hourly_rows.filter("borough IS NOT NULL AND zone IS NOT NULL").withColumn("rn", F.row_number().over(newest)).filter("rn <= 24")
-              .groupBy(*places).agg(F.transform(F.array_sort(F.collect_list(F.struct("hour_start", "demand"))), lambda x: x["demand"].cast("double")).alias("recent"))
+              .groupBy("location_id", "borough", "zone").agg(F.transform(F.array_sort(F.collect_list(F.struct("hour_start", "demand"))), lambda x: x["demand"].cast("double")).alias("recent"))
               .filter(F.size("recent") == 24))
-    steps, back = [], lambda n: F.element_at("recent", -n)
-    if latest is None:
-        raise mdl.EmptySplitError("hourly series has no rows")
-    for hour in range(1, hours + 1):
-        rows = feat.with_calendar(series.withColumn("hour_start", ntz(latest + dt.timedelta(hours=hour)))).withColumns({
-            "lag_1h": back(1), "lag_24h": back(24).cast("long"), "rolling_avg_3h": (back(1) + back(2) + back(3)) / 3})
-        scored = checkpointed(mdl.score(model, rows))
-        steps.append(scored.select(*places, *NEXT_HOUR_COLUMNS[1:], "prediction"))
-        series = scored.select(*places, F.concat(F.slice("recent", 2, 23), F.array("prediction")).alias("recent"))
-    return reduce(DataFrame.unionByName, steps)
+    return forecast_steps(model, series.withColumn("hour_start", ntz(latest + dt.timedelta(hours=1))), hours)
 
 
 def demand_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
