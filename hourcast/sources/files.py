@@ -79,20 +79,25 @@ def _renamed(df: DataFrame, names: Iterable[tuple[str, str]]) -> DataFrame:
 
 
 def read_feed_trips(spark: SparkSession, path: str, names: Iterable[tuple[str, str]] = ()) -> DataFrame:
-    """Trip records as delivered: one Parquet table, or all that a pattern with ``*`` matches.
+    """Trip records as delivered: one Parquet table, or all that a pattern such as ``trips_2019-0[1-3].parquet`` matches.
 
-    Tables that a pattern matches are read one by one and cast to the declared
-    types, which may differ between them. A missing column that cleaning needs
-    is an error, any other is NULL.
+    The types of a column may differ between tables. Those with the same
+    columns and types are read together and cast to the declared types, so the
+    plan has one part for each kind of table and not for each table. A missing
+    column that cleaning needs is an error, any other is NULL.
     """
-    paths = [path]
-    if "*" in path:
+    if not set("*?[{") & set(path):
+        kinds = [[path]]
+    else:
         listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         table = F.regexp_replace("path", r"(\.parquet)/[^/]*$", "$1")  # a table may be a folder of files
-        paths = sorted(r[0] for r in listed.filter(F.col("path").endswith(".parquet")).select(table).distinct().collect())
-    if not paths:
+        by_schema: dict[str, list[str]] = {}
+        for r in listed.filter(F.col("path").endswith(".parquet")).select(table.alias("table")).distinct().orderBy("table").toLocalIterator():
+            by_schema.setdefault(spark.read.parquet(r.table).schema.json(), []).append(r.table)
+        kinds = list(by_schema.values())
+    if not kinds:
         raise FileNotFoundError(f"no trip files match {path}")
-    return reduce(DataFrame.unionByName, [conform(_renamed(spark.read.parquet(p), names), schemas.TRIPS, schemas.TRIPS_REQUIRED, p) for p in paths])
+    return reduce(DataFrame.unionByName, [conform(_renamed(spark.read.parquet(*kind), names), schemas.TRIPS, schemas.TRIPS_REQUIRED, kind[0]) for kind in kinds])
 
 
 def read_feed_zones(spark: SparkSession, path: str, names: Iterable[tuple[str, str]] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from hourcast.sources import (
     write_predictions,
     write_table,
 )
+from hourcast.sources.files import read_feed_trips
 from hourcast.sources.tables import MissingColumnsError, conform
 from tests.fixtures import hourly_series, trips_df
 from hourcast.operators import features as feat
@@ -70,6 +71,18 @@ def test_months_are_picked_by_name_and_types_reconciled(spark, scratch):
         read_trip_months(spark, scratch, 2019, [3])
 
 
+def test_tables_of_a_pattern_are_read_by_kind(spark, scratch):
+    trips = trips_df(spark)
+    for month in (1, 2, 3, 4):
+        part = trips.filter(F.col("trip_id") % 4 == month % 4)
+        write_table(part.withColumn("trip_id", F.col("trip_id").cast("string")) if month == 2 else part, f"{scratch}/trips_2019-{month:02d}.parquet")
+    for pattern, months in (("trips_2019-0[1-3].parquet", 3), ("trips_2019-{01,02}.parquet", 2), ("trips_2019-0?.parquet", 4)):
+        got = read_feed_trips(spark, f"{scratch}/{pattern}")
+        assert got.dtypes == trips.dtypes and plan_text(got).count("Location: InMemoryFileIndex") == 2
+        want = [r.trip_id for r in trips.collect() if (r.trip_id % 4 or 4) <= months]
+        assert sorted(r.trip_id for r in got.collect()) == sorted(want)
+
+
 def test_required_columns_are_checked(spark):
     with pytest.raises(MissingColumnsError):
         conform(trips_df(spark).drop("pickup_ts"), schemas.TRIPS, schemas.TRIPS_REQUIRED)
