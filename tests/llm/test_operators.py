@@ -159,8 +159,16 @@ def test_search_counts_repeated_ids_once_and_keeps_large_scores_whole(spark):
     vectors = spark.createDataFrame([*rows, *rows[30:], rows[-1]], "vec_id long, embedding array<double>")
     for shard_rows, query_block in ((100, 100), (9, 1)):
         got = nearest.top_k(vectors, vectors.filter("vec_id >= 39"), shard_rows=shard_rows, query_block=query_block).orderBy("query_id", "rank").collect()
-        assert [(r.rank, r.vec_id, r.score) for r in got if r.query_id == 50] == [(n + 1, 39 - n, 2**58 + 39 - n) for n in range(5)]
-        assert [(r.rank, r.vec_id) for r in got if r.query_id == 39] == [(1, 38), (2, 37), (3, 36), (4, 35), (5, 34)]
+        # Repeated queries are asked once; every row of ids 30 to 39, which occur twice, is a candidate.
+        assert [(r.rank, r.vec_id, r.score) for r in got if r.query_id == 50] == [(n + 1, i, 2**58 + i) for n, i in enumerate((39, 39, 38, 38, 37))]
+        assert [(r.rank, r.vec_id) for r in got if r.query_id == 39] == [(1, 38), (2, 38), (3, 37), (4, 37), (5, 36)]
+
+
+def test_search_finds_every_row_of_a_repeated_id(spark):
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [0.5]), (1, [0.5]), (2, [0.25]), (3, [0.125])], "vec_id long, embedding array<double>")
+    for shard_rows in (100, 2):
+        got = nearest.top_k(vectors, vectors.filter("vec_id = 0"), k=3, shard_rows=shard_rows).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in got] == [(1, 128 * 256), (1, 128 * 256), (2, 64 * 256)]
 
 
 def test_archives_give_back_every_payload(spark, scratch):
