@@ -33,3 +33,12 @@ def late_arrivals(trips: DataFrame, year: int, late_after_hours: float = 1.0) ->
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum((delay_h > late_after_hours).cast("long")).alias("late_trips"),
                  F.max(delay_h).alias("max_delay_hours")))
+
+
+def first_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row of each ``key``.
+
+    Rows are dealt by key before they are grouped: grouping first would sort
+    all the rows that a task read, and copies are too rare to shrink them.
+    """
+    return df.repartition(key).dropDuplicates([key])

@@ -4,6 +4,10 @@ A re-sent copy equals its original, ``received_ts`` included. Each micro-batch
 is therefore compared with what earlier batches passed on for the same received
 dates, however late or out of order its files land. No state is kept beside the
 table itself, and a replayed batch replaces its own output.
+
+Ids are compared in a merge join, so they never pass through the driver, and the
+rows of a date are gathered before they are written, so that a batch adds few
+files for the next ones to list.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hourcast import schemas
+from hourcast.operators.quality import first_copies
 from hourcast.sources.files import is_missing_path
 from hourcast.streaming.feed import each_batch
 
@@ -32,9 +37,14 @@ def passed_trips(spark: SparkSession, table_path: str, before_batch: int | None
     return rows.select(*schemas.column_names(schemas.TRIPS))
 
 
+def not_passed(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows of ``new`` whose trip is not among ``earlier``."""
+    return new.join(earlier.select("trip_id").hint("merge"), "trip_id", "left_anti").select(*new.columns)
+
+
 def _writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["trip_id"]).withColumn("received_date", F.to_date("received_ts"))
+        new = first_copies(batch, "trip_id").withColumn("received_date", F.to_date("received_ts"))
         dates = [r[0] for r in batch.select(F.to_date("received_ts")).distinct().collect()]
         try:
             earlier = passed_trips(batch.sparkSession, table_path, batch_id, dates)
@@ -42,8 +52,8 @@ def _writer(table_path: str):
             if not is_missing_path(exc):
                 raise
         else:
-            new = new.join(earlier.select("trip_id"), "trip_id", "left_anti").select(*new.columns)
-        new.write.mode("overwrite").partitionBy("received_date").parquet(f"{table_path}/batch_id={batch_id}")
+            new = not_passed(new, earlier)
+        new.hint("rebalance", "received_date").write.mode("overwrite").partitionBy("received_date").parquet(f"{table_path}/batch_id={batch_id}")
     return write
 
 

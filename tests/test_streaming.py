@@ -8,6 +8,8 @@ from hourcast import schemas
 from hourcast.streaming import current_hourly_demand, passed_trips, start_clean_ingest, start_dedup, start_hourly_demand, trip_stream
 from hourcast.streaming import batches, merge_counts
 from hourcast.streaming.feed import run_to_end
+from hourcast.streaming.dedup import not_passed
+from tests.conftest import plan_text
 from tests.fixtures import zones_df
 
 D = dt.datetime
@@ -167,3 +169,10 @@ def test_folders_of_other_processes_are_named_but_not_removed(spark, scratch, mo
     unused = batches.unused_folders(spark, path)
     assert f"{path}/batch_id=0" in unused and all(os.path.isdir(f) for f in unused)
     assert f"{path}/batch_id=3" not in unused and _demand(current_hourly_demand(spark, scratch)) == {(1, D(2019, 3, 1)): 4}
+
+
+def test_dedup_compares_ids_without_sending_them_to_the_driver(spark):
+    new, earlier = (spark.createDataFrame([(i,) for i in ids], "trip_id long") for ids in ((1, 2, 3), (2,)))
+    left = not_passed(new, earlier)
+    assert "Broadcast" not in plan_text(left)
+    assert sorted(r.trip_id for r in left.collect()) == [1, 3]
