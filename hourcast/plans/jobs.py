@@ -261,8 +261,9 @@ def run_redelivered_month(spark: SparkSession, paths: StagePaths, corrected: Dat
     rows = checkpointed(feat.feature_rows(series.select(*hourly.columns)))
     (rows.repartition("location_id").sortWithinPartitions("location_id", "hour_start")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("location_id").parquet(paths.features))
-    emptied = read_feature_store(spark, paths.features).join(changed, "location_id", "left_semi").join(rows, "location_id", "left_anti")
-    for gone in emptied.select("location_id").distinct().collect():  # locations left with too few hours for any row
+    stored, kept = (df.select("location_id").distinct() for df in (read_feature_store(spark, paths.features), rows))
+    emptied = stored.join(changed, "location_id", "left_semi").join(kept, "location_id", "left_anti")
+    for gone in emptied.collect():  # locations left with too few hours for any row
         rows.limit(0).drop("location_id").write.mode("overwrite").parquet(f"{paths.features}/location_id={gone.location_id}")
     replace_month(counts, paths.hourly, year, month)
     return RedeliveryReport(f"{year:04d}-{month:02d}", clean.count(), changed.count())

@@ -9,9 +9,13 @@ MONTH = "month"
 
 
 def write_months(df: DataFrame, path: str, time_col: str) -> None:
-    """Replace the table at ``path``; its folders are named ``month=201906``."""
+    """Replace the table at ``path``; its folders are named ``month=201906``.
+
+    Spark sorts what a task writes by folder. Months are gathered in tasks of
+    bounded size first, so that no task sorts all the rows it read.
+    """
     month = F.year(time_col) * 100 + F.month(time_col)
-    df.withColumn(MONTH, month).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    df.withColumn(MONTH, month).hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def replace_month(df: DataFrame, path: str, year: int, month: int) -> None:

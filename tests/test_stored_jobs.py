@@ -115,3 +115,14 @@ def test_ingest_reads_monthly_files_under_the_feeds_own_names(spark, scratch):
     january.drop("fare_amount").write.parquet(f"{scratch}/feed/trips_2019-03.parquet")
     with pytest.raises(MissingColumnsError):
         jobs.run_ingest(spark, f"{scratch}/feed/trips_*", f"{scratch}/zones.csv", paths)
+
+
+def test_a_month_is_gathered_before_it_is_written(spark, scratch):
+    import glob
+
+    from hourcast.sources.months import write_months
+
+    trips = spark.range(0, 400, 1, 4).selectExpr("id", "timestamp_ntz'2019-01-15 00:00:00' + make_interval(0, cast(id % 3 as int)) AS pickup_ts")
+    write_months(trips, f"{scratch}/months", "pickup_ts")
+    assert {m: len(glob.glob(f"{scratch}/months/month={m}/*.parquet")) for m in (201901, 201902, 201903)} == {201901: 1, 201902: 1, 201903: 1}
+    assert spark.read.parquet(f"{scratch}/months").count() == 400
