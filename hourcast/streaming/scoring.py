@@ -47,8 +47,10 @@ def _scorer(zones: DataFrame, model_path: str, out_path: str, cfg: DemandConfig,
                   .join(touched.select("location_id").distinct(), "location_id", "left_semi")
                   .join(touched, ["location_id", "hour_start"], "left")
                   .join(names, "location_id", "left").select(*SERIES, "touched"))
-        near = Window.partitionBy("location_id").orderBy("hour_start").rowsBetween(-LOOK_BACK_ROWS, 0)
-        series = checkpointed(series.withColumn("changed", F.coalesce(F.max("touched").over(near), F.lit(False))).drop("touched"))
+        hours = Window.partitionBy("location_id").orderBy("hour_start")
+        touched_in = lambda first, last: F.coalesce(F.max("touched").over(hours.rowsBetween(first, last)), F.lit(False))
+        series = series.withColumns({"changed": touched_in(-LOOK_BACK_ROWS, 0), "near": touched_in(-LOOK_BACK_ROWS, LOOK_BACK_ROWS)})
+        series = checkpointed(series.filter("near").drop("touched", "near"))  # the changed rows and those they look back at
         rows = feat.drop_incomplete(feat.demand_features(series, keep=("changed",)))
         write_batch(mdl.score(model, rows.filter("changed").drop("changed")), f"{out_path}/predictions", batch_id)
         merge_counts(spark, out_path, merge_every)

@@ -176,3 +176,31 @@ def test_dedup_compares_ids_without_sending_them_to_the_driver(spark):
     left = not_passed(new, earlier)
     assert "Broadcast" not in plan_text(left)
     assert sorted(r.trip_id for r in left.collect()) == [1, 3]
+
+
+def test_scoring_keeps_only_rows_near_the_changed_hours(spark, scratch, monkeypatch):
+    from hourcast.config import DemandConfig
+    from hourcast.operators import features as feat, model as mdl
+    from hourcast.streaming import scored_hours, scoring, start_scoring
+    from tests.fixtures import hourly_series
+
+    # made-up feed: one trip in each of 100 hours, then one more in hour 50
+    start = D(2019, 3, 1)
+    rows = [_trip(h, start + dt.timedelta(hours=h), start + dt.timedelta(hours=h)) for h in range(100)]
+    demand = [(h, 1 + (h == 50)) for h in range(100)]
+    batch = feat.feature_rows(hourly_series(spark, demand))
+    mdl.save_model(mdl.fit_model(batch, DemandConfig(max_iter=1, min_leaf_share=0.0)), f"{scratch}/model")
+    kept, checkpointed = [], scoring.checkpointed
+
+    def counted(df):
+        kept.append(df.count())
+        return checkpointed(df)
+
+    monkeypatch.setattr(scoring, "checkpointed", counted)
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    for name, part in (("all", rows), ("late", [_trip(100, start + dt.timedelta(hours=50), start + dt.timedelta(hours=100))])):
+        _land(spark, feed, name, part)
+        run_to_end(start_scoring(trip_stream(spark, feed), zones_df(spark), f"{scratch}/model", out, ckpt))
+    assert kept == [100, 49]
+    cols = ["hour_start", "demand", "lag_1h", "lag_24h", "rolling_avg_3h"]
+    assert sorted(map(tuple, scored_hours(spark, out).select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
